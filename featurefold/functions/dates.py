@@ -10,7 +10,7 @@ def parse_yyyymmdd(c: Column | str) -> Column:
     """Parse an integer ``YYYYMMDD`` date into a DATE; anything but a real day gives NULL."""
     c = F.col(c) if isinstance(c, str) else c
     text = c.cast("string")
-    return F.when(F.length(text) == 8, F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
 
 
 def to_yyyymmdd(c: Column | str) -> Column:

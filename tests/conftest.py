@@ -57,7 +57,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
@@ -67,7 +67,9 @@ def _norm(v):
 
 def rows_of(frame: pd.DataFrame) -> list[tuple]:
     out = [tuple(_norm(v) for v in rec) for rec in frame.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    def key(r):
+        return tuple((x is None, f"{x:.5g}" if isinstance(x, float) else str(x)) for x in r)
+    return sorted(out, key=key)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6):
