@@ -47,12 +47,16 @@ def fill_median(df: DataFrame, cols: Sequence[str], fit: DataFrame | None = None
 
 
 def fill_group_median(df: DataFrame, col: str, levels: Sequence[Sequence[str]],
-                      fit: DataFrame | None = None, out: str | None = None) -> DataFrame:
+                      fit: DataFrame | None = None, out: str | None = None,
+                      source: str | None = None,
+                      level_names: Sequence[str] | None = None) -> DataFrame:
     """Fill NULLs from the first level whose group median exists.
 
     Each level is a list of grouping columns; an empty list is the global
     median. Every level's median is computed on the original ``fit`` values,
-    and a NULL group key never matches.
+    and a NULL group key never matches. ``source`` names a column that records
+    which level filled the value ('value' when it was present), using
+    ``level_names``.
     """
     fit = fit if fit is not None else df
     out = out or col
@@ -68,8 +72,14 @@ def fill_group_median(df: DataFrame, col: str, levels: Sequence[Sequence[str]],
         else:
             result = result.crossJoin(F.broadcast(med))
         fills.append(name)
-    return result.withColumn(out, F.coalesce(F.col(col), *[F.col(f) for f in fills])) \
-                 .drop(*fills)
+    result = result.withColumn(out, F.coalesce(F.col(col), *[F.col(f) for f in fills]))
+    if source:
+        names = list(level_names or [str(i) for i in range(len(levels))])
+        label = F.when(F.col(col).isNotNull(), F.lit("value"))
+        for f, name in zip(fills, names):
+            label = label.when(F.col(f).isNotNull(), F.lit(name))
+        result = result.withColumn(source, label)
+    return result.drop(*fills)
 
 
 def fill_mode(df: DataFrame, col: str, fit: DataFrame | None = None,

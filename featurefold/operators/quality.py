@@ -50,8 +50,8 @@ def check_table(df: DataFrame, table: str, spec: TableChecks) -> DataFrame:
         single_pass.append(_row(table, "not_null", c,
                                 F.count_if(F.col(f"`{c}`").isNull()), "error"))
     for c, (values, severity) in spec.accepted.items():
-        col = F.col(f"`{c}`")
-        outside = F.when(col.isNotNull() & ~col.isin(*values), col)
+        col = F.col(f"`{c}`").cast("string")
+        outside = F.when(col.isNotNull() & ~col.isin(*[str(v) for v in values]), col)
         single_pass.append(_row(table, "accepted_values", c,
                                 F.count_distinct(outside), severity))
     for c in spec.valid_yyyymmdd:

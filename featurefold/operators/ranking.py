@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurefold.operators.joins import sized_broadcast
+from featurefold.session import cut_lineage
 
 _PID = "_ff_pid"
 _LOCAL = "_ff_local"
@@ -42,24 +43,31 @@ def ranked_with_sizes(df: DataFrame, order: Sequence, by: Sequence[str] = (),
     Rows that tie on every ``order`` key get distinct but arbitrary numbers, so
     give a total order when the numbering must be reproducible. The second
     frame holds ``by`` and ``n``, one row per group.
+
+    The range-partitioned, locally numbered rows are checkpointed to the
+    shared folder once, so the partition counts and the final numbering read
+    the same partitions (a recomputed range shuffle could draw other bounds)
+    and later plans start from that table instead of the whole lineage.
     """
     by_cols = _cols(by)
     order_cols = _cols(order)
     ranged = (df.repartitionByRange(_partitions(df, partitions), *by_cols, *order_cols)
                 .sortWithinPartitions(*by_cols, *order_cols))
     pid = F.spark_partition_id()
-    tagged = ranged.withColumns({
+    tagged = cut_lineage(ranged.withColumns({
         _PID: pid,
         _LOCAL: F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33),
-    })
+    }))
     counts = tagged.groupBy(*by, _PID).agg(F.count(F.lit(1)).alias("_ff_cnt"),
                                            F.min(_LOCAL).alias("_ff_first"))
     w = Window.partitionBy(*by).orderBy(_PID)
     offsets = counts.withColumn(
         "_ff_offset",
         F.coalesce(F.sum("_ff_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranked = (tagged.join(sized_broadcast(offsets.select(*by, _PID, "_ff_offset", "_ff_first")),
-                          [*by, _PID], "inner")
+    offsets = offsets.select(*by, _PID, "_ff_offset", "_ff_first")
+    # Without groups there is one offset row per partition, a proven bound.
+    side = F.broadcast(offsets) if not by else sized_broadcast(offsets)
+    ranked = (tagged.join(side, [*by, _PID], "inner")
                     .withColumn(out, (F.col("_ff_offset") + F.col(_LOCAL) - F.col("_ff_first") + 1)
                                 .cast("bigint"))
                     .drop(_PID, _LOCAL, "_ff_offset", "_ff_first"))
@@ -115,14 +123,18 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                           (h - F.floor(h)).alias("frac")))
     wanted = (needs.select(*by, F.col("lo").alias("_r"))
                    .unionByName(needs.select(*by, F.col("hi").alias("_r"))).distinct())
-    picked = ranked.join(sized_broadcast(wanted), [*by, "_r"], "inner").select(*by, "_r", "_v")
+    # Without groups at most two ranks per probability are wanted.
+    wanted = F.broadcast(wanted) if not by else sized_broadcast(wanted)
+    picked = ranked.join(wanted, [*by, "_r"], "inner").select(*by, "_r", "_v")
     lo = picked.withColumnsRenamed({"_r": "lo", "_v": "v_lo"})
     hi = picked.withColumnsRenamed({"_r": "hi", "_v": "v_hi"})
     q = (needs.join(lo, [*by, "lo"], "inner").join(hi, [*by, "hi"], "inner")
               .withColumn("q", F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))))
-    return q.groupBy(*by).agg(
+    result = q.groupBy(*by).agg(
         F.first("n").alias("n"),
         *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(nm) for i, nm in enumerate(names)])
+    # One row per group: materialised so callers join a small table, not a lineage.
+    return cut_lineage(result)
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median",
