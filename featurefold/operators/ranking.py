@@ -107,7 +107,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     For n non-NULL values in a group and probability p, h = (n - 1) p and the
     quantile is x[floor h] + (h - floor h)(x[ceil h] - x[floor h]) on the sorted
     values (0-based). Returns ``by`` columns, ``n`` and one column per
-    probability. Groups without values are absent.
+    probability. Groups without values, and groups with a NULL key, are
+    absent (keys are matched by equality).
     """
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
     clean = (df.select(*by, F.col(value).cast("double").alias("_v"))
