@@ -111,7 +111,7 @@ def panel_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_mart(spark, build_panel_mart(*tables), "panel_feature_mart")
 
 
-def build_panel_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
+def build_panel_baseline(train: DataFrame, test: DataFrame, keep_date: bool = False) -> DataFrame:
     """The ten baseline forecasting features over training and forecast rows.
 
     Family codes follow first appearance in training rows sorted by store,
@@ -128,9 +128,10 @@ def build_panel_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
         **date_parts("date", "monday"),
         **{k: F.coalesce(v, F.lit(0.0)) for k, v in lags.items()},
     })
-    return df.select("id", "dataset", "sales", "store_nbr", F.col("family_code").cast("int"),
-                     "onpromotion", "year", "month", "day_of_week", "day_of_month",
-                     "week_of_year", "sales_lag_7", "sales_lag_14")
+    return df.select("id", *(["date"] if keep_date else []), "dataset", "sales", "store_nbr",
+                     F.col("family_code").cast("int"), "onpromotion", "year", "month",
+                     "day_of_week", "day_of_month", "week_of_year", "sales_lag_7",
+                     "sales_lag_14")
 
 
 def panel_baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
