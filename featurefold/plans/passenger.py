@@ -20,8 +20,8 @@ from featurefold.operators.quality import TableChecks, run_checks
 from featurefold.operators.ranking import exact_quantiles, ntile_band
 from featurefold.operators.relational import stack_datasets, tag_dataset
 from featurefold.session import run_path
-from featurefold.sources.files import write_table
-from featurefold.sources.tables import load
+from featurefold.sources.files import export_csv, read_csv_inferred, read_csv_typed, write_table
+from featurefold.sources.tables import SCHEMAS, cast_rename, ddl, load
 
 ID = "PassengerId"
 
@@ -259,3 +259,25 @@ def passenger_staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "passenger_test": (load(spark, data_dir, "passenger_test"), TableChecks(
             not_null=common, unique=["PassengerId"], accepted=accepted)),
     })
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the training passengers as header CSV and read them back.
+
+    Fields holding commas, quotes or line ends are quoted with inner quotes
+    doubled, blanks are kept, and an empty field is NULL. The typed read fails
+    on any malformed row. The inferred read must give the same columns and, cast
+    to the declared types, the same rows (as multisets); otherwise the job
+    raises. Returns the typed read.
+    """
+    table = load(spark, data_dir, "passenger_train")
+    path = export_csv(table, f"{run_path(spark, 'csv_round_trip')}/passenger_train")
+    typed = read_csv_typed(spark, path, ddl("passenger_train"))
+    inferred = read_csv_inferred(spark, path)
+    if inferred.columns != typed.columns:
+        raise ValueError(f"inferred columns {inferred.columns} differ from {typed.columns}")
+    recast = cast_rename(inferred, SCHEMAS["passenger_train"])
+    diff = recast.exceptAll(typed).unionByName(typed.exceptAll(recast))
+    if diff.limit(1).count():
+        raise ValueError("the inferred read differs from the typed read")
+    return typed

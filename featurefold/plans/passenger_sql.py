@@ -198,3 +198,9 @@ SELECT table_name, "check", "column", failures, severity,
          AS status
 FROM c
 """
+
+# A CSV round trip returns the training table unchanged.
+CSV_ROUND_TRIP_SQL = """
+SELECT PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked
+FROM passenger_train
+"""

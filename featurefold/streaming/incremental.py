@@ -94,9 +94,19 @@ def upsert_batch(state_dir: str):
 
 def start_user_stream(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str,
                       files_per_batch: int = 1):
-    """Process every log file available under ``source`` and stop (resumable)."""
-    stream = (spark.readStream.schema(ddl("purchase_lines"))
-                   .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    """Process every log file available under ``source`` and stop (resumable).
+
+    ``source`` is a folder of Parquet parts, read in file order, or a single
+    Parquet file.
+    """
+    reader = (spark.readStream.schema(ddl("purchase_lines"))
+                   .option("maxFilesPerTrigger", files_per_batch))
+    fs, path = _fs(spark, source)
+    if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
+        # A table stored as one file: watch its folder for that file name only.
+        reader = reader.option("pathGlobFilter", path.getName())
+        source = path.getParent().toString()
+    stream = reader.parquet(source)
     return (stream.writeStream.foreachBatch(upsert_batch(state_dir))
                   .option("checkpointLocation", checkpoint_dir)
                   .trigger(availableNow=True).start())
