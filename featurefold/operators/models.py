@@ -15,6 +15,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
@@ -147,23 +150,23 @@ class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParam
                   numInputs=numInputs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        import numpy as np
         from pyspark.ml.functions import array_to_vector
-        d_in = self.getOrDefault(self.numInputs)
+        from pyspark.sql.functions import pandas_udf
         d = self.getOrDefault(self.dim)
         rng = np.random.default_rng(self.getOrDefault(self.seed))
-        w = rng.normal(0.0, math.sqrt(2 * self.getOrDefault(self.gamma)), size=(d, d_in))
+        w = rng.normal(0.0, math.sqrt(2 * self.getOrDefault(self.gamma)),
+                       size=(d, self.getOrDefault(self.numInputs)))
         b = rng.uniform(0, 2 * math.pi, size=d)
-        x = vector_to_array(self.getInputCol())
         scale = math.sqrt(2.0 / d)
-        comps = []
-        for j in range(d):
-            z = F.lit(float(b[j]))
-            for i in range(d_in):
-                if w[j, i] != 0:
-                    z = z + F.lit(float(w[j, i])) * x[i]
-            comps.append(F.cos(z) * scale)
-        return dataset.withColumn(self.getOutputCol(), array_to_vector(F.array(*comps)))
+
+        @pandas_udf("array<double>")
+        def project(x: pd.Series) -> pd.Series:
+            # One matrix product per Arrow batch: (rows x inputs) @ (inputs x dim).
+            z = np.cos(np.stack(x.to_numpy()) @ w.T + b) * scale
+            return pd.Series(list(z))
+
+        return dataset.withColumn(
+            self.getOutputCol(), array_to_vector(project(vector_to_array(self.getInputCol()))))
 
 
 def learners(num_features: int, seed: int = 42) -> dict[str, tuple[object, list]]:
