@@ -6,8 +6,10 @@ that needs several blocks computes them in one ``groupBy(key).agg(...)`` with
 map-side partial aggregation; a heavy entity is combined inside each input
 partition before the shuffle. Distinct counts of bounded code sets (dates,
 category levels) use ``size(collect_set(...))``, which also combines map-side.
-Only the unbounded product count is a true ``count_distinct``, which Spark
-plans as a two-level aggregate keyed by (entity, product) without an Expand.
+The unbounded product count is a separate two-level count (distinct
+(entity, product) pairs, then pairs per entity) joined back on the entity key:
+folding it into the main aggregate would make Spark key the partial
+aggregation by (entity, product) and carry every set buffer per pair.
 
 The log's date column must already be a DATE. ``as_of`` is a DATE column
 available on every row (a broadcast one-row frame joined onto the log).
@@ -35,6 +37,13 @@ def reference_date(log: DataFrame, date_col: str = "date") -> DataFrame:
         "max_date", F.date_add("max_date", 1).alias("as_of"))
 
 
+class DistinctCount:
+    """An exact distinct count of an unbounded column, computed apart from the other aggregates."""
+
+    def __init__(self, col: str):
+        self.col = col
+
+
 def distinct_size(c: Column) -> Column:
     """Distinct non-NULL values of a bounded code column, combined map-side."""
     return F.size(F.collect_set(c)).cast("bigint")
@@ -62,7 +71,7 @@ def diversity_aggs(date_col: str = "date",
     for i, c in enumerate(levels, start=1):
         out[f"unique_cat{i}"] = distinct_size(F.col(c))
     if product:
-        out["unique_products"] = F.count_distinct(F.col(product))
+        out["unique_products"] = DistinctCount(product)
     return out
 
 
@@ -188,4 +197,12 @@ def aggregate_entities(log: DataFrame, key: str, blocks: Sequence[Mapping[str, C
     aggs = {}
     for b in blocks:
         aggs.update(b)
-    return log.groupBy(key).agg(*[c.alias(n) for n, c in aggs.items()])
+    plain = {n: c for n, c in aggs.items() if not isinstance(c, DistinctCount)}
+    out = log.groupBy(key).agg(*[c.alias(n) for n, c in plain.items()])
+    for name, spec in aggs.items():
+        if isinstance(spec, DistinctCount):
+            counts = (log.where(F.col(spec.col).isNotNull()).select(key, spec.col).distinct()
+                         .groupBy(key).agg(F.count(F.lit(1)).alias(name)))
+            out = (out.join(counts, key, "left")
+                      .withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint"))))
+    return out.select(key, *aggs)

@@ -18,7 +18,7 @@ from featurefold.operators.impute import fill_constant, fill_median
 from featurefold.operators.joins import attach_labels
 from featurefold.operators.quality import TableChecks, run_checks
 from featurefold.operators.splits import expanding_bucket_folds, stratified_folds, time_buckets
-from featurefold.session import run_path
+from featurefold.session import cut_lineage, run_path
 from featurefold.sources.files import write_table
 from featurefold.sources.tables import load
 
@@ -163,6 +163,10 @@ def build_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled(user_features(lines), spark, data_dir)
     rows = rows.withColumns({c: F.col(c).cast("double") for c in NUMERIC_PROFILE})
     rows = fill_constant(rows, {c: "Unknown" for c in CATEGORICAL})
+    # The medians rank every numeric column of the training users, and the fill
+    # rereads all users: store the per-user table once instead of aggregating
+    # the whole log for each pass.
+    rows = cut_lineage(rows)
     numeric = [f.name for f in rows.schema.fields
                if f.dataType.simpleString() == "double" and f.name in MART_COLUMNS]
     filled = fill_median(rows, numeric, fit=rows.where(F.col("dataset") == "train"))
