@@ -88,8 +88,23 @@ class FoldResult:
     folds: list[int]
 
 
+def run_concurrently(fn, items: Sequence, parallelism: int = 4) -> list:
+    """``[fn(x) for x in items]`` with up to ``parallelism`` Spark jobs in flight.
+
+    Each fold's fit is a chain of small distributed jobs; submitting folds from
+    several driver threads keeps the executors busy between those jobs, as
+    MLlib's own cross-validator does with its ``parallelism`` setting.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def fit_folds(df: DataFrame, spec: FeatureSpec, pipeline: Pipeline, fold_col: str = "fold",
-              role_col: str | None = None, keep: Sequence[str] = ()) -> FoldResult:
+              role_col: str | None = None, keep: Sequence[str] = (),
+              parallelism: int = 4) -> FoldResult:
     """Fit one model per fold and score that fold's validation rows.
 
     With ``role_col`` the rows carry 'train'/'valid' per fold (one row per
@@ -98,8 +113,8 @@ def fit_folds(df: DataFrame, spec: FeatureSpec, pipeline: Pipeline, fold_col: st
     """
     rows = cut_lineage(prepare(df, spec))
     folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
-    scored, models = [], []
-    for k in folds:
+
+    def fit_one(k):
         if role_col:
             part = rows.where(F.col(fold_col) == k)
             train = part.where(F.col(role_col) == "train")
@@ -108,10 +123,13 @@ def fit_folds(df: DataFrame, spec: FeatureSpec, pipeline: Pipeline, fold_col: st
             train = rows.where(F.col(fold_col) != k)
             valid = rows.where(F.col(fold_col) == k)
         model = pipeline.fit(train)
-        models.append(model)
         out = probability_of_one(model.transform(valid))
-        scored.append(out.select(*keep, F.col(spec.label).alias("label"),
-                                 F.lit(k).cast("int").alias(fold_col), "score"))
+        return model, out.select(*keep, F.col(spec.label).alias("label"),
+                                 F.lit(k).cast("int").alias(fold_col), "score")
+
+    fitted = run_concurrently(fit_one, folds, parallelism)
+    models = [m for m, _ in fitted]
+    scored = [s for _, s in fitted]
     result = scored[0]
     for s in scored[1:]:
         result = result.unionByName(s)
