@@ -110,3 +110,18 @@ def test_reloaded_model_scores_identically(spark, sf_dir):
     test_ids = load(spark, sf_dir, "passenger_test").count()
     assert rows.count() == test_ids
     assert rows.where(F.col("pred_before") != F.col("pred_after")).count() == 0
+
+
+def test_sales_forecast_beats_lag7_and_covers_requests(spark, sf_dir):
+    from featurefold.operators.metrics import fold_summary
+    from featurefold.plans import forecast
+    rows = forecast.panel_features(spark, sf_dir)
+    report, _ = forecast.backtest(rows, rounds=30)
+    boosted = fold_summary(report, "fold", "rmsle").first()["mean"]
+    lag7 = fold_summary(forecast.lag7_fold_scores(rows), "fold", "rmsle").first()["mean"]
+    assert boosted < lag7
+    preds = forecast.sales_backtest_forecast(spark, sf_dir)
+    requests = load(spark, sf_dir, "forecast_requests").select("id")
+    assert preds.count() == requests.count() == preds.join(requests, "id").count()
+    bad = F.col("sales").isNull() | F.isnan("sales") | (F.col("sales") < 0)
+    assert preds.where(bad).count() == 0
