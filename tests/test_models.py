@@ -125,3 +125,19 @@ def test_sales_forecast_beats_lag7_and_covers_requests(spark, sf_dir):
     assert preds.count() == requests.count() == preds.join(requests, "id").count()
     bad = F.col("sales").isNull() | F.isnan("sales") | (F.col("sales") < 0)
     assert preds.where(bad).count() == 0
+
+
+def test_time_folds_find_no_signal_in_shuffled_labels(spark, sf_dir):
+    """Labels permuted across users by a seeded hash order: pooled AUC falls to chance."""
+    from featurefold.operators.ranking import global_row_number
+    train = retention.retention_rows(spark, sf_dir).where(F.col("dataset") == "train")
+    users = global_row_number(train.withColumn("_h", F.xxhash64(F.lit(1), "user_id")),
+                              ["_h", "user_id"], out="_i").drop("_h", "target")
+    labels = global_row_number(train.select("user_id", "target")
+                                    .withColumn("_h", F.xxhash64(F.lit(2), "user_id")),
+                               ["_h", "user_id"], out="_i").select("_i", "target")
+    shuffled = users.join(labels, "_i").drop("_i")
+    assert shuffled.count() == train.count()
+    real = retention.time_cv(train, retention.FEATURES).pooled.first()["auc"]
+    fake = retention.time_cv(shuffled, retention.FEATURES).pooled.first()["auc"]
+    assert real > 0.6 and fake < 0.6
