@@ -169,7 +169,7 @@ FROM x, e
 """
 
 
-def _checks(table: str, not_null: list[str], accepted: list[tuple[str, str, str]]) -> str:
+def _check_sql(table: str, not_null: list[str], accepted: list[tuple[str, str, str]]) -> str:
     parts = [f"SELECT '{table}' AS table_name, 'not_null' AS \"check\", '{c}' AS \"column\", "
              f"count(*) FILTER (WHERE {c} IS NULL) AS failures, 'error' AS severity FROM {table}"
              for c in not_null]
@@ -189,9 +189,9 @@ _ACCEPTED = [("Pclass", "'1', '2', '3'", "error"), ("Sex", "'male', 'female'", "
 
 STAGING_CHECKS_SQL = f"""
 WITH c AS (
-{_checks("passenger_train", [*_COMMON, "Survived"], [*_ACCEPTED, ("Survived", "'0', '1'", "error")])}
+{_check_sql("passenger_train", [*_COMMON, "Survived"], [*_ACCEPTED, ("Survived", "'0', '1'", "error")])}
 UNION ALL
-{_checks("passenger_test", _COMMON, _ACCEPTED)}
+{_check_sql("passenger_test", _COMMON, _ACCEPTED)}
 )
 SELECT table_name, "check", "column", failures, severity,
        CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END
