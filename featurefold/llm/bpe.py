@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -47,7 +49,9 @@ class ByteEncoder:
                 best = start if start in valid else best
                 self.automaton.add_word(start, best)
         self.together: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, array] = {}
+        self.tokens = pa.array([self.bytes_of.get(i) for i in range(max(self.bytes_of) + 1)],
+                               pa.binary())
 
     def merge(self, piece: str) -> list[str]:
         """The merges as defined: join the lowest-ranked neighbours, again and again."""
@@ -99,21 +103,33 @@ class ByteEncoder:
                 token = shorter[token]
         return [self.ids[token] for token in path]
 
-    def encode(self, text: str) -> list[int]:
-        known, found = self.known, []
+    def encode(self, text: str) -> array:
+        known, found = self.known, array("i")
         for piece in self.pieces.findall(text):
-            ids = known.get(piece)
-            if ids is None:
+            try:
+                found += known[piece]
+            except KeyError:
                 if len(known) >= CACHED_PIECES:
                     known.clear()
-                ids = self.encode_piece(piece)
+                ids = array("i", self.encode_piece(piece))
                 if len(piece) <= 64:
                     known[piece] = ids
-            found += ids
+                found += ids
         return found
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        coded = [self.encode(text.as_py() or "") for text in texts]
+        ends = np.cumsum([0, *map(len, coded)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                        pa.array(np.frombuffer(b"".join(coded), np.int32)))
+
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of every list of ids: all tokens in a row, cut at the lists' ends."""
+        tokens = self.tokens.take(ids.flatten())
+        ends = np.cumsum(np.append(0, np.asarray(ids.value_lengths())))
+        cuts = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1)[ends]
+        return pa.Array.from_buffers(pa.binary(), len(ids),
+                                     [None, pa.py_buffer(cuts.tobytes()), tokens.buffers()[2]])
 
 
 @lru_cache(maxsize=2)
@@ -132,8 +148,8 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _mapped(df: DataFrame, source: str, target: str, kind: str, arrow: pa.DataType,
-            ranks: bytes, pattern: str, method: str) -> DataFrame:
+def _mapped(df: DataFrame, source: str, target: str, kind: str, ranks: bytes,
+            pattern: str, method: str) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +158,7 @@ def _mapped(df: DataFrame, source: str, target: str, kind: str, arrow: pa.DataTy
             # Few rows at a time: a batch of long texts stays small.
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                column = part.column(part.schema.get_field_index(source)).to_pylist()
-                made = pa.array([apply(value) for value in column], arrow)
+                made = apply(part.column(part.schema.get_field_index(source)))
                 kept = [i for i, name in enumerate(part.schema.names) if name != target]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in kept] + [made],
@@ -160,13 +175,12 @@ def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = PATTERN,
     Ids are those of the plain merges applied to each match of ``pattern``. A
     NULL or empty text has no ids. An existing column ``ids`` is replaced.
     """
-    return _mapped(docs.withColumn(column, F.coalesce(column, F.lit(""))), column, "ids",
-                   "array<int>", pa.list_(pa.int32()), ranks, pattern, "encode")
+    return _mapped(docs, column, "ids", "array<int>", ranks, pattern, "encode_all")
 
 
 def decode_ids(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Adds ``decoded``, the bytes that ``ids`` stand for."""
-    return _mapped(docs, "ids", "decoded", "binary", pa.binary(), ranks, PATTERN, "decode")
+    return _mapped(docs, "ids", "decoded", "binary", ranks, PATTERN, "decode_all")
 
 
 def token_digest(docs: DataFrame, ranks: bytes | None = None) -> DataFrame:
