@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurefold.llm.quality import words_of
-from featurefold.session import cut_lineage
+from featurefold.llm.storage import stored
 
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 16
@@ -50,7 +50,8 @@ def line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
     ``set`` is a hash of the line's word set, ``rarest`` the prefix of its
     words by rarity that any similar line must meet, and bit i of ``sketch``
-    says whether an odd number of the words fall on i.
+    says whether an odd number of the words fall on i. Lines of over 40 words
+    also have a ``wide`` sketch of 512 bits.
     """
     shared = docs.sparkSession.sparkContext.broadcast(np.argsort(np.argsort(counts)).tolist())
 
@@ -75,22 +76,31 @@ def line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                         (known.get(w) or key(w) for w in words), np.int64, len(words)))
                     n = len(keys)
                     sketch = int(np.bitwise_xor.reduce(np.int64(1) << (keys & 63)))
+                    wide = np.packbits(np.bincount(keys >> 6 & 511, minlength=512) & 1
+                                       ).view(np.int64) if n > 40 else None
                     rows.append((doc_id, version, line,
-                                 xxhash.xxh3_64_intdigest(keys.tobytes()) - (1 << 63), n, keys[:n - ceil(SIMILARITY * n - 1e-9) + 1], sketch))
+                                 xxhash.xxh3_64_intdigest(keys.tobytes()) - (1 << 63), n, keys[:n - ceil(SIMILARITY * n - 1e-9) + 1], sketch,
+                                 wide))
                 if len(rows) >= 20_000:
                     yield pd.DataFrame(rows, columns=names)
                     rows = []
             yield pd.DataFrame(rows, columns=names)
 
-    names = ["doc_id", "version", "line", "set", "size", "rarest", "sketch"]
+    names = ["doc_id", "version", "line", "set", "size", "rarest", "sketch", "wide"]
     return docs.select("doc_id", "version", "text").mapInPandas(
         sets, "doc_id bigint, version bigint, line int, set bigint, size int, "
-        "rarest array<bigint>, sketch bigint")
+        "rarest array<bigint>, sketch bigint, wide array<bigint>")
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a rare word and that no filter rules out."""
-    keyed = sets.select("set", "size", "sketch", F.posexplode("rarest").alias("place", "word"))
+    """Pairs (a, b) of sets that share a rare word and that no filter rules out.
+
+    ``apart`` is the number of bits in which their sketches differ, ``most`` the
+    number of words in which similar sets of these sizes can differ.
+    """
+    # The join key is a short hash of the word: a false match only adds a candidate.
+    keyed = sets.select("set", "size", "sketch", F.posexplode("rarest").alias("place", "word")
+                        ).withColumn("word", F.hash("word"))
     both = F.col("l.size") + F.col("r.size")
     overlap = F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     return (keyed.alias("l").join(keyed.alias("r"), (F.col("l.word") == F.col("r.word"))
@@ -102,7 +112,42 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
                                      + F.least("l.place", "r.place") >= overlap)
                                   & (F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch")))
                                      <= both - 2 * overlap))
-            .select(F.col("l.set").alias("a"), F.col("r.set").alias("b")).distinct())
+            .select(F.col("l.set").alias("a"), F.col("r.set").alias("b"),
+                    F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch"))).alias("apart"),
+                    (both - 2 * overlap).alias("most"))
+            .distinct())
+
+
+def ordered_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(later, earlier, apart) of the pairs that their wide sketches don't rule out."""
+    a, b = (sets.select("set", "first", "wide").toDF(k, f"first_{k}", f"wide_{k}") for k in "ab")
+    a_later = F.col("first_b") < F.col("first_a")
+    bits = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, n: total + n)
+    return (pairs.join(a, "a").join(b, "b")
+            .where(F.coalesce(bits <= F.col("most"), F.lit(True)))
+            .select(F.when(a_later, F.col("a")).otherwise(F.col("b")).alias("later"),
+                    F.when(a_later, F.col("b")).otherwise(F.col("a")).alias("earlier"), "apart"))
+
+
+def later_sets(ordered: DataFrame, words: DataFrame) -> DataFrame:
+    """The sets that are similar to an earlier one, by comparing all ``words``.
+
+    Each set is first compared with the earlier set whose sketch is nearest.
+    Only sets for which that fails are compared with all their candidates, so
+    words aren't moved for every pair of a large group of copies.
+    """
+    def similar(some: DataFrame) -> DataFrame:
+        both = some.join(words.toDF("later", "words_l"), "later").join(
+            words.toDF("earlier", "words_e"), "earlier")
+        shared = F.size(F.array_intersect("words_l", "words_e"))
+        total = F.size("words_l") + F.size("words_e") - shared
+        return both.where(shared >= SIMILARITY * total - 1e-9).select("later").distinct()
+
+    nearest = stored(similar(ordered.groupBy("later").agg(
+        F.min_by("earlier", "apart").alias("earlier"))))
+    others = ordered.join(nearest, "later", "left_anti").select("later", "earlier")
+    return nearest.union(similar(others))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -114,41 +159,37 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     columns; text is what is left, and ``n_removed`` is added. Rows with equal
     doc_id and text count as one document. A NULL text stays NULL.
     """
-    versioned = docs.withColumn("version", F.xxhash64("text"))
-    lines = cut_lineage(line_sets(versioned, word_counts(docs)))
+    versioned = docs.withColumn("_version", F.xxhash64("text"))
+    lines = stored(line_sets(versioned.select(
+        "doc_id", F.col("_version").alias("version"), "text"), word_counts(docs)))
     place = F.struct("doc_id", "version", "line")
-    sets = cut_lineage(lines.groupBy("set").agg(
-        F.min(place).alias("first"), F.first("size").alias("size"),
-        F.first("rarest").alias("rarest"), F.first("sketch").alias("sketch")))
-    pairs = cut_lineage(candidate_pairs(sets))
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(
-        sets.select("set", "first"), "set")
+    sets = stored(lines.groupBy("set").agg(F.min(place).alias("first"),
+                                              F.first("wide").alias("wide")))
+    ordered = stored(ordered_pairs(candidate_pairs(
+        lines.select("set", "size", "rarest", "sketch").dropDuplicates(["set"])), sets))
+    asked = (ordered.select(F.explode(F.array("later", "earlier")).alias("set")).distinct()
+             .join(sets.select("set", "first"), "set"))
     same_text = lambda other: (F.col("d.doc_id").eqNullSafe(F.col(f"{other}.doc_id"))
-                               & (F.col("d.version") == F.col(f"{other}.version")))
-    texts = cut_lineage(
-        versioned.select("doc_id", "version", "text").alias("d").join(asked, same_text("first"))
-        .select("set", "first", F.array_distinct(words_of(
+                               & (F.col("d._version") == F.col(f"{other}.version")))
+    texts = stored(
+        versioned.select("doc_id", "_version", "text").alias("d").join(asked, same_text("first"))
+        .select("set", F.array_distinct(words_of(
             F.get(F.split("text", "\n"), F.col("first.line")))).alias("words"))
         .dropDuplicates(["set"]))
-    left, right = (texts.select(F.col("set").alias(k), F.col("first").alias(f"first_{k}"),
-                                F.col("words").alias(f"words_{k}")) for k in ("a", "b"))
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    similar = shared >= SIMILARITY * (F.size("words_a") + F.size("words_b") - shared) - 1e-9
-    later = (pairs.join(left, "a").join(right, "b").where(similar)
-             .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a"))
-                     .alias("set")).distinct().withColumn("later", F.lit(True)))
+    later = later_sets(ordered, texts).select(F.col("later").alias("set"),
+                                            F.lit(True).alias("later"))
     removed = (lines.select("doc_id", "version", "line", "set")
                .join(sets.select("set", "first").join(later, "set", "left"), "set")
                .where(F.col("later") | (F.col("first") != place))
                .groupBy("doc_id", "version").agg(F.collect_set("line").alias("gone")))
-    kept = F.transform(F.array(F.split("text", "\n")), lambda all_lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("gone")),
+    kept = F.transform(F.array(F.split("d.text", "\n")), lambda all_lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("r.gone")),
         lambda i: F.get(all_lines, i)), "\n"))[0]
     names = [c for c in docs.columns if c != "n_removed"]
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text")
+    text = F.when(F.col("r.gone").isNull(), F.col("d.text")).otherwise(kept).alias("text")
     return (versioned.alias("d").join(removed.alias("r"), same_text("r"), "left")
             .select(*[text if c == "text" else F.col(f"d.{c}") for c in names],
-                    F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")
+                    F.when(F.col("r.gone").isNull(), 0).otherwise(F.size("r.gone")).cast("long")
                     .alias("n_removed")))
 
 
