@@ -91,7 +91,8 @@ def fit_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
                     if len(grams):
                         times = np.bincount(which, minlength=len(grams)).astype(np.float32)
                         sums[lang] = sums.get(lang, 0) + (times @ bound_vectors(grams)).astype(float)
-        yield pd.DataFrame({"lang": list(sums), "profile": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "profile": list(sums.values())})
 
     parts = chosen.select("lang", "text").mapInPandas(bundle, "lang string, profile array<double>")
     summed = (parts.select("lang", F.posexplode("profile")).groupBy("lang", "pos")

@@ -89,7 +89,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), growth:
     rows are interchangeable. Rows with a NULL source form a source of their
     own. A row of size 0 is taken 0 times.
     """
-    docs = docs.drop("source_size", "target", "taken")
+    names = docs.drop("source_size", "target", "taken").columns
+    docs = docs.select("doc_id", "source", "size", F.struct(*names).alias("row"))
     sources = cut_lineage(target_sizes(docs.select("source", "size"), weights, growth, max_repeats)
                           .withColumn("shards", F.ceil(F.greatest(
                               F.lit(1), F.col("source_size")) / SHARD_WORDS)))
@@ -132,7 +133,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), growth:
     return (placed.withColumn("_end", end)
             .join(quotas, F.col("source").eqNullSafe(F.col("_source"))
                   & (F.col("shard") == F.col("_shard")))
-            .select(*docs.columns, "source_size", "target", taken.cast("long").alias("taken")))
+            .select("row.*", "source_size", "target", taken.cast("long").alias("taken")))
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurefold.llm.suffixes import common_prefixes, suffix_array
-from featurefold.session import cut_lineage
+from featurefold.llm.storage import stored
 
 PASSAGE = 400
 ANCHOR = 64
@@ -158,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=names)
 
     names = ["doc_id", "version", "key", "content", "starts", "bytes"]
-    found = cut_lineage(versioned.select("doc_id", "_version", "text").mapInPandas(
+    found = stored(versioned.select("doc_id", "_version", "text").mapInPandas(
         runs, "doc_id bigint, version bigint, key bigint, content bigint, starts array<int>, "
         "bytes binary"))
     total = found.agg(F.sum(F.length("bytes"))).head()[0] or 0
@@ -176,7 +176,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             spans, kept = [], []
-            for text, ranges in zip(frame["text"], frame["ranges"]):
+            for text, ranges in zip(frame["text"], frame["_ranges"]):
                 data = np.frombuffer(_encoded(text), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int32)
                 for part in ranges if ranges is not None else ():
@@ -190,9 +190,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     return (versioned.alias("d").join(
-        ranges.withColumnRenamed("doc_id", "_doc"),
-        F.col("d.doc_id").eqNullSafe(F.col("_doc")) & (F.col("_version") == F.col("version")),
-        "left").select(*[f"d.{f.name}" for f in fields], "ranges")
+        ranges.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
+        & (F.col("d._version") == F.col("r.version")), "left")
+        .select(*[f"d.{f.name}" for f in fields], F.col("r.ranges").alias("_ranges"))
         .mapInPandas(cut, f"{schema}, spans array<int>, kept binary"))
 
 
