@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurefold.functions.columns import clip_lower
-from featurefold.operators.ranking import midranks
+from featurefold.operators.ranking import rank_spans
 
 
 def _grouped(df: DataFrame, by: Sequence[str]):
@@ -74,11 +74,14 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     scored = df.select(*by, F.col(label).cast("int").alias("_y"),
                        F.col(score).cast("double").alias("_s")) \
                .where(F.col("_s").isNotNull() & F.col("_y").isNotNull())
-    ranked = midranks(scored, "_s", by, "_mr")
     pos = F.col("_y") == 1
-    agg = _grouped(ranked, by).agg(
-        F.count_if(pos).alias("n_pos"), F.count_if(~pos).alias("n_neg"),
-        F.sum(F.when(pos, F.col("_mr")).otherwise(0.0)).alias("_rsum"))
+    counts = scored.groupBy(*by, "_s").agg(
+        F.count_if(pos).alias("_pos"), F.count_if(~pos).alias("_neg"), F.count("*").alias("_w"))
+    spans, _ = rank_spans(counts, "_s", "_w", by)
+    agg = _grouped(spans, by).agg(
+        F.coalesce(F.sum("_pos"), F.lit(0)).alias("n_pos"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).alias("n_neg"),
+        F.sum(F.col("_pos") * (F.col("_first") + F.col("_last")) / 2.0).alias("_rsum"))
     p, n = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  (F.col("_rsum") - p * (p + 1) / 2) / (p * n))

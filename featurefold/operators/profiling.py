@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurefold.functions.columns import safe_ratio
 from featurefold.operators.joins import sized_broadcast
 from featurefold.operators.ranking import exact_quantiles
 
@@ -121,7 +122,7 @@ def class_balance(df: DataFrame, label: str, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("total"), F.count_if(y == 1).alias("positives"),
                   F.count_if(y == 0).alias("negatives")) \
              .select(F.lit(name).alias("label"), "total", "positives", "negatives",
-                     (F.col("positives") / F.col("total")).alias("rate"))
+                     safe_ratio("positives", "total").alias("rate"))
 
 
 def distinct_by_segment(df: DataFrame, segments: Sequence[str], key: str) -> DataFrame:
@@ -234,7 +235,7 @@ def zero_rate(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
     g = df.groupBy(by) if by else df.groupBy()
     return g.agg(F.count(F.lit(1)).alias("rows"), F.count_if(v == 0).alias("zeros"),
                  F.avg(F.when(v > 0, v)).alias("positive_mean")) \
-            .withColumn("zero_pct", F.col("zeros") * 100.0 / F.col("rows"))
+            .withColumn("zero_pct", safe_ratio(F.col("zeros") * 100.0, "rows"))
 
 
 def top_bottom_groups(df: DataFrame, by: str, measure: str, k: int, descending: bool,

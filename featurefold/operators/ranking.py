@@ -75,6 +75,27 @@ def ranked_with_sizes(df: DataFrame, order: Sequence, by: Sequence[str] = (),
     return ranked, sizes
 
 
+def rank_spans(counts: DataFrame, value: str, weight: str, by: Sequence[str] = (),
+               partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The first and last rank of every distinct ``value`` that occurs ``weight`` times.
+
+    ``counts`` holds one row per group and value, so a value that most rows
+    share is one row here and never fills a task. Returns ``counts`` with
+    ``_first`` and ``_last``, and per group and partition the number of ranks
+    (``_ff_cnt``) and those before it (``_ff_offset``).
+    """
+    tagged = cut_lineage(counts.repartitionByRange(
+        _partitions(counts, partitions), *_cols(by), value).withColumn(_PID, F.spark_partition_id()))
+    before = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    parts = (tagged.groupBy(*by, _PID).agg(F.sum(weight).alias("_ff_cnt"))
+             .withColumn("_ff_offset", F.coalesce(F.sum("_ff_cnt").over(before), F.lit(0))))
+    within = Window.partitionBy(*by, _PID).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("_ff_offset") + F.sum(weight).over(within)
+    spans = (tagged.join(parts.drop("_ff_cnt"), [*by, _PID]).withColumn("_last", last)
+             .withColumn("_first", F.col("_last") - F.col(weight) + 1).drop("_ff_offset"))
+    return spans, parts
+
+
 def global_row_number(df: DataFrame, order: Sequence, by: Sequence[str] = (),
                       out: str = "row_number", partitions: int | None = None) -> DataFrame:
     """``row_number()`` over ``order`` within ``by`` groups, computed in parallel."""
@@ -113,7 +134,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
     clean = (df.select(*by, F.col(value).cast("double").alias("_v"))
                .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    ranked, sizes = ranked_with_sizes(clean, ["_v"], by, "_r", partitions)
+    counts = clean.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    spans, parts = rank_spans(counts, "_v", "_w", by, partitions)
+    sizes = parts.groupBy(*by).agg(F.sum("_ff_cnt").cast("bigint").alias("n"))
     specs = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p"))
                       for i, p in enumerate(probs)])
     h = (F.col("n") - 1) * F.col("spec.p")
@@ -124,9 +147,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                           (h - F.floor(h)).alias("frac")))
     wanted = (needs.select(*by, F.col("lo").alias("_r"))
                    .unionByName(needs.select(*by, F.col("hi").alias("_r"))).distinct())
-    # Without groups at most two ranks per probability are wanted.
-    wanted = F.broadcast(wanted) if not by else sized_broadcast(wanted)
-    picked = ranked.join(wanted, [*by, "_r"], "inner").select(*by, "_r", "_v")
+    r = F.col("_r")
+    located = (wanted.join(parts, list(by)) if by else wanted.crossJoin(parts)).where(
+        (r > F.col("_ff_offset")) & (r <= F.col("_ff_offset") + F.col("_ff_cnt"))
+    ).select(*by, _PID, "_r")
+    picked = (spans.join(located, [*by, _PID]).where(r.between(F.col("_first"), F.col("_last")))
+              .select(*by, "_r", "_v"))
     lo = picked.withColumnsRenamed({"_r": "lo", "_v": "v_lo"})
     hi = picked.withColumnsRenamed({"_r": "hi", "_v": "v_hi"})
     q = (needs.join(lo, [*by, "lo"], "inner").join(hi, [*by, "hi"], "inner")
@@ -141,12 +167,3 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median",
                  partitions: int | None = None) -> DataFrame:
     return exact_quantiles(df, value, [0.5], by, [name], partitions)
-
-
-def midranks(df: DataFrame, score: str, by: Sequence[str] = (), out: str = "midrank",
-             partitions: int | None = None) -> DataFrame:
-    """Average rank (1-based) of each row's score within its group; ties share a rank."""
-    ranked = global_row_number(df, [score], by, "_r", partitions)
-    tie = ranked.groupBy(*by, score).agg(
-        ((F.min("_r") + F.max("_r")) / 2.0).alias(out))
-    return ranked.join(tie, [*by, score], "inner").drop("_r")
