@@ -5,19 +5,20 @@ lines must share one of their few rarest words. Lines that do are paired unless
 their sizes, the places of the shared word or a bit sketch of their words rule
 the similarity out; then their words are compared. Of similar lines, the later
 one is removed.
+
+In a large group of near copies every line shares rare words with every other.
+Lines are therefore first compared with the earliest line that holds the same
+ones; only lines which that leaves open are joined with all others.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from math import ceil
-from zlib import crc32
 
 import numpy as np
-import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurefold.llm.quality import words_of
@@ -25,129 +26,234 @@ from featurefold.llm.storage import stored
 
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 16
-CACHED_WORDS = 500_000
+CHUNK_BYTES = 1 << 21
+WIDE_FROM = 41
+#: From so many lines with one rare word on, they are first compared with the earliest of them.
+COMMON = 16
+SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+BYTE_CODES = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64)
+STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spreads every bit of 64-bit values over all bits."""
+    values = (values ^ values >> np.uint64(31)) * STEP
+    values = (values ^ values >> np.uint64(29)) * STEP
+    return values ^ values >> np.uint64(32)
+
+
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, row borders) of runs of whole texts of about CHUNK_BYTES."""
+    filled = pc.fill_null(texts, "").cast(pa.large_binary())
+    _, borders, data = filled.buffers()
+    borders = np.frombuffer(borders, np.int64)[filled.offset:filled.offset + len(filled) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    row = 0
+    while row < len(filled):
+        end = max(row + 1, int(np.searchsorted(borders, borders[row] + CHUNK_BYTES, "right")) - 1)
+        yield row, data[borders[row]:borders[end]], borders[row:end + 1] - borders[row]
+        row = end
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often the words of each hash bucket occur in all texts."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hashed_words(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and 64-bit hash of every word; words end at white space and at ``borders``."""
+    inside = ~SPACES[data]
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    rows = borders[borders < len(data)]
+    opens[rows] = inside[rows]
+    first = np.flatnonzero(opens[inside])
+    if not len(first):
+        return first, first.astype(np.uint64)
+    codes = BYTE_CODES[data[inside]]
+    lengths = np.diff(first, append=len(codes))
+    powers = np.cumprod(np.full(lengths.max(), STEP))
+    codes *= powers[np.arange(len(codes)) - np.repeat(first, lengths)]
+    return np.flatnonzero(opens), _mixed(np.add.reduceat(codes, first))
+
+
+def word_ranks(docs: DataFrame) -> np.ndarray:
+    """The place by rarity, over all texts, of each hash bucket of words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(RARITY_BUCKETS, np.int64)
-        for frame in frames:
-            for text in frame["text"]:
-                found = Counter((text or "").encode("utf-8", "replace").split())
-                np.add.at(total, [crc32(w) % RARITY_BUCKETS for w in found], [*found.values()])
-        yield pd.DataFrame({"bucket": np.flatnonzero(total), "n": total[total > 0]})
+        for batch in batches:
+            for _, data, borders in _chunks(batch["text"]):
+                buckets = (_hashed_words(data, borders)[1] >> np.uint64(48)).astype(np.int64)
+                total += np.bincount(buckets, minlength=RARITY_BUCKETS)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
 
     total = np.zeros(RARITY_BUCKETS, np.int64)
-    for row in (docs.select("text").mapInPandas(count, "bucket int, n bigint")
+    for row in (docs.select("text").mapInArrow(count, "bucket bigint, n bigint")
                 .groupBy("bucket").agg(F.sum("n").alias("n")).toLocalIterator()):
         total[row.bucket] = row.n
-    return total
+    return np.argsort(np.argsort(total, kind="stable"))
 
 
-def line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(doc_id, version, line, set, size, rarest, sketch) of every line with a word.
+def _line_features(data: np.ndarray, borders: np.ndarray, ranks: np.ndarray) -> dict | None:
+    """Row, line number and set features of every line with a word."""
+    starts, hashes = _hashed_words(data, borders)
+    if not len(starts):
+        return None
+    row = np.searchsorted(borders, starts, "right") - 1
+    breaks = np.flatnonzero(data == 10)
+    number = np.searchsorted(breaks, starts)
+    line = number + row  # distinct over the chunk, as every row adds one
+    keys = (ranks[(hashes >> np.uint64(48)).astype(np.int64)] << 47
+            | (hashes & np.uint64((1 << 47) - 1)).astype(np.int64))
+    order = np.lexsort((keys, line))
+    keys, line = keys[order], line[order]
+    fresh = np.append(True, (keys[1:] != keys[:-1]) | (line[1:] != line[:-1]))
+    keys, line, order = keys[fresh], line[fresh], order[fresh]
+    first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+    size = np.diff(first, append=len(keys))
+    row, number = row[order[first]], number[order[first]]
+    prefix = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
+    rare = np.arange(len(keys)) - np.repeat(first, size) < np.repeat(prefix, size)
+    one, spot = np.int64(1), keys >> 6 & 511
+    bits = one << (spot & 63)
+    wide = np.stack([np.bitwise_xor.reduceat(np.where(spot >> 6 == part, bits, 0), first)
+                     for part in range(8)], axis=1)
+    long = size >= WIDE_FROM
+    return {
+        "row": row,
+        "line": pa.array((number - np.searchsorted(breaks, borders[row])).astype(np.int32)),
+        "set": pa.array(np.add.reduceat(_mixed(keys.view(np.uint64)), first).view(np.int64)),
+        "size": pa.array(size.astype(np.int32)),
+        "rarest": pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(prefix)).astype(np.int32)),
+            pa.array(keys[rare].astype(np.int32))),
+        "sketch": pa.array(np.bitwise_xor.reduceat(one << (keys & 63), first)),
+        "wide": pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(long * 8)).astype(np.int32)),
+            pa.array(wide[long].ravel())),
+    }
 
-    ``set`` is a hash of the line's word set, ``rarest`` the prefix of its
-    words by rarity that any similar line must meet, and bit i of ``sketch``
-    says whether an odd number of the words fall on i. Lines of over 40 words
-    also have a ``wide`` sketch of 512 bits.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(np.argsort(np.argsort(counts)).tolist())
-
-    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ranks, known = shared.value, {}
-
-        def key(word: bytes) -> int:
-            if len(known) >= CACHED_WORDS:
-                known.clear()
-            mixed = xxhash.xxh64_intdigest(word) & (1 << 47) - 1
-            known[word] = found = ranks[crc32(word) % RARITY_BUCKETS] << 47 | mixed
-            return found
-
-        for frame in frames:
-            rows = []
-            for doc_id, version, text in zip(frame["doc_id"], frame["version"], frame["text"]):
-                for line, part in enumerate((text or "").encode("utf-8", "replace").split(b"\n")):
-                    words = set(part.split())
-                    if not words:
-                        continue
-                    keys = np.sort(np.fromiter(
-                        (known.get(w) or key(w) for w in words), np.int64, len(words)))
-                    n = len(keys)
-                    sketch = int(np.bitwise_xor.reduce(np.int64(1) << (keys & 63)))
-                    wide = np.packbits(np.bincount(keys >> 6 & 511, minlength=512) & 1
-                                       ).view(np.int64) if n > 40 else None
-                    rows.append((doc_id, version, line,
-                                 xxhash.xxh3_64_intdigest(keys.tobytes()) - (1 << 63), n, keys[:n - ceil(SIMILARITY * n - 1e-9) + 1], sketch,
-                                 wide))
-                if len(rows) >= 20_000:
-                    yield pd.DataFrame(rows, columns=names)
-                    rows = []
-            yield pd.DataFrame(rows, columns=names)
-
-    names = ["doc_id", "version", "line", "set", "size", "rarest", "sketch", "wide"]
-    return docs.select("doc_id", "version", "text").mapInPandas(
-        sets, "doc_id bigint, version bigint, line int, set bigint, size int, "
-        "rarest array<bigint>, sketch bigint, wide array<bigint>")
-
-
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a rare word and that no filter rules out.
-
-    ``apart`` is the number of bits in which their sketches differ, ``most`` the
-    number of words in which similar sets of these sizes can differ.
+
+def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """(doc_id, version, line, set, size, rarest, sketch, wide) of every line with a word.
+
+    ``set`` is a hash of the line's word set, ``rarest`` holds short hashes of
+    the words that any similar line must meet, rarest first, and bit i of
+    ``sketch`` says whether an odd number of the words fall on i. Lines of over
+    40 words also have a ``wide`` sketch of 512 bits; for others it is empty.
     """
-    # The join key is a short hash of the word: a false match only adds a candidate.
-    keyed = sets.select("set", "size", "sketch", F.posexplode("rarest").alias("place", "word")
-                        ).withColumn("word", F.hash("word"))
-    both = F.col("l.size") + F.col("r.size")
-    overlap = F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-    return (keyed.alias("l").join(keyed.alias("r"), (F.col("l.word") == F.col("r.word"))
-                                  & (F.col("l.set") < F.col("r.set"))
-                                  & (F.least("l.size", "r.size")
-                                     >= SIMILARITY * F.greatest("l.size", "r.size") - 1e-9)
-                                  & (F.least(F.col("l.size") - F.col("l.place"),
-                                             F.col("r.size") - F.col("r.place"))
-                                     + F.least("l.place", "r.place") >= overlap)
-                                  & (F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch")))
-                                     <= both - 2 * overlap))
-            .select(F.col("l.set").alias("a"), F.col("r.set").alias("b"),
-                    F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch"))).alias("apart"),
-                    (both - 2 * overlap).alias("most"))
-            .distinct())
-
-
-def ordered_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(later, earlier, apart) of the pairs that their wide sketches don't rule out."""
-    a, b = (sets.select("set", "first", "wide").toDF(k, f"first_{k}", f"wide_{k}") for k in "ab")
-    a_later = F.col("first_b") < F.col("first_a")
-    bits = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                       F.lit(0), lambda total, n: total + n)
-    return (pairs.join(a, "a").join(b, "b")
-            .where(F.coalesce(bits <= F.col("most"), F.lit(True)))
-            .select(F.when(a_later, F.col("a")).otherwise(F.col("b")).alias("later"),
-                    F.when(a_later, F.col("b")).otherwise(F.col("a")).alias("earlier"), "apart"))
-
-
-def later_sets(ordered: DataFrame, words: DataFrame) -> DataFrame:
-    """The sets that are similar to an earlier one, by comparing all ``words``.
-
-    Each set is first compared with the earlier set whose sketch is nearest.
-    Only sets for which that fails are compared with all their candidates, so
-    words aren't moved for every pair of a large group of copies.
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, data, borders in _chunks(batch["text"]):
+                found = _line_features(data, borders, shared.value)
+                if found:
+                    rows = pa.array(found.pop("row") + start)
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": batch["doc_id"].take(rows),
+                        "version": batch["version"].take(rows), **found})
+
+    return docs.select("doc_id", "version", "text").mapInArrow(
+        sets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version bigint, line int, "
+        "set bigint, size int, rarest array<int>, sketch bigint, wide array<bigint>")
+
+
+def _rare_words(sets: DataFrame) -> DataFrame:
+    return sets.select("id", "size", "sketch", F.posexplode("rarest").alias("place", "word"))
+
+
+def _most_apart(size: Column, other: Column) -> Column:
+    """In how many words similar sets of these sizes can differ."""
+    return size + other - 2 * _least_shared(size, other)
+
+
+def _least_shared(size: Column, other: Column) -> Column:
+    return F.ceil((size + other) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+
+
+def plausible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(later, earlier, apart) of the pairs that sizes and sketches don't rule out.
+
+    ``apart`` is the number of bits in which their short sketches differ.
     """
-    def similar(some: DataFrame) -> DataFrame:
-        both = some.join(words.toDF("later", "words_l"), "later").join(
-            words.toDF("earlier", "words_e"), "earlier")
-        shared = F.size(F.array_intersect("words_l", "words_e"))
-        total = F.size("words_l") + F.size("words_e") - shared
-        return both.where(shared >= SIMILARITY * total - 1e-9).select("later").distinct()
+    for side in ("later", "earlier"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.struct(
+            "size", "sketch", "wide").alias(f"{side}_set")), side)
+    later, earlier = F.col("later_set"), F.col("earlier_set")
+    most = _most_apart(later["size"], earlier["size"])
+    apart = F.bit_count(later["sketch"].bitwiseXOR(earlier["sketch"]))
+    bits = F.aggregate(
+        F.zip_with(later["wide"], earlier["wide"], lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0), lambda total, n: total + n)
+    one_short = (F.size(later["wide"]) == 0) | (F.size(earlier["wide"]) == 0)
+    return (pairs.where((apart <= most) & (one_short | (bits <= most)))
+            .select("later", "earlier", apart.alias("apart")))
+
+
+def leader_pairs(sets: DataFrame) -> DataFrame:
+    """(later, earlier): a set and the one that comes first for most of its common rare words."""
+    words = _rare_words(sets).select("id", "word")
+    leaders = words.groupBy("word").agg(F.min("id").alias("earlier"), F.count("*").alias("n"))
+    return (words.join(leaders.where(F.col("n") >= COMMON).drop("n"), "word").where("earlier < id")
+            .groupBy(F.col("id").alias("later"), "earlier").agg(F.count("*").alias("shared"))
+            .groupBy("later").agg(F.max_by("earlier", "shared").alias("earlier")))
+
+
+def candidate_pairs(asked: DataFrame, sets: DataFrame) -> DataFrame:
+    """(later, earlier): an ``asked`` set and one before it, with a rare word in common."""
+    size, other = F.col("l.size"), F.col("e.size")
+    return (_rare_words(asked).alias("l").join(
+        _rare_words(sets).alias("e"),
+        (F.col("l.word") == F.col("e.word")) & (F.col("e.id") < F.col("l.id"))
+        & (F.least(size, other) >= SIMILARITY * F.greatest(size, other) - 1e-9)
+        & (F.least(size - F.col("l.place"), other - F.col("e.place"))
+           + F.least("l.place", "e.place") >= _least_shared(size, other))
+        & (F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("e.sketch")))
+           <= _most_apart(size, other)))
+        .select(F.col("l.id").alias("later"), F.col("e.id").alias("earlier")).distinct())
+
 
-    nearest = stored(similar(ordered.groupBy("later").agg(
-        F.min_by("earlier", "apart").alias("earlier"))))
-    others = ordered.join(nearest, "later", "left_anti").select("later", "earlier")
-    return nearest.union(similar(others))
+def line_texts(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, text): one line for every set in ``pairs``; each document is split once."""
+    wanted = (pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
+              .join(places, "id").groupBy("doc_id", "version")
+              .agg(F.collect_list(F.struct("id", "line")).alias("wanted")))
+    found = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(
+        "wanted", lambda w: F.struct(w["id"].alias("id"), F.get(lines, w["line"]).alias("text"))))
+    return (docs.alias("d").join(wanted.alias("r"), _same_document("r"))
+            .select(F.inline(found[0])).dropDuplicates(["id"]))
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``later`` sets of the pairs whose words are similar."""
+    both = pairs.join(texts.toDF("later", "text_l"), "later").join(
+        texts.toDF("earlier", "text_e"), "earlier")
+    sizes = both.select("later", F.array_distinct(words_of(F.col("text_l"))).alias("l"),
+                        F.array_distinct(words_of(F.col("text_e"))).alias("e")).select(
+        "later", F.size(F.array_intersect("l", "e")).alias("shared"),
+        (F.size("l") + F.size("e")).alias("both"))
+    return sizes.where(F.col("shared") >= SIMILARITY * (F.col("both") - F.col("shared")) - 1e-9
+                       ).select("later").distinct()
+
+
+def _same_document(other: str) -> Column:
+    return (F.col("d.doc_id").eqNullSafe(F.col(f"{other}.doc_id"))
+            & (F.col("d._version") == F.col(f"{other}.version")))
+
+
+def later_sets(sets: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
+    """``later``: ids of the sets that are similar to an earlier one.
+
+    Each step takes only sets that the steps before it left open: first the
+    set that leads most of their rare words, then the candidate with the nearest
+    sketch, then all candidates.
+    """
+    leaders = stored(plausible_pairs(leader_pairs(sets), sets))
+    led = stored(similar_pairs(leaders.drop("apart"), stored(line_texts(leaders, places, docs))))
+    asked = sets.join(led, F.col("id") == F.col("later"), "left_anti")
+    pairs = stored(plausible_pairs(candidate_pairs(asked, sets), sets))
+    texts = stored(line_texts(pairs, places, docs))
+    near = stored(similar_pairs(pairs.groupBy("later").agg(
+        F.min_by("earlier", "apart").alias("earlier")), texts))
+    rest = similar_pairs(pairs.join(near, "later", "left_anti").select("later", "earlier"), texts)
+    return led.union(near).union(rest)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -161,33 +267,30 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     versioned = docs.withColumn("_version", F.xxhash64("text"))
     lines = stored(line_sets(versioned.select(
-        "doc_id", F.col("_version").alias("version"), "text"), word_counts(docs)))
-    place = F.struct("doc_id", "version", "line")
-    sets = stored(lines.groupBy("set").agg(F.min(place).alias("first"),
-                                              F.first("wide").alias("wide")))
-    ordered = stored(ordered_pairs(candidate_pairs(
-        lines.select("set", "size", "rarest", "sketch").dropDuplicates(["set"])), sets))
-    asked = (ordered.select(F.explode(F.array("later", "earlier")).alias("set")).distinct()
-             .join(sets.select("set", "first"), "set"))
-    same_text = lambda other: (F.col("d.doc_id").eqNullSafe(F.col(f"{other}.doc_id"))
-                               & (F.col("d._version") == F.col(f"{other}.version")))
-    texts = stored(
-        versioned.select("doc_id", "_version", "text").alias("d").join(asked, same_text("first"))
-        .select("set", F.array_distinct(words_of(
-            F.get(F.split("text", "\n"), F.col("first.line")))).alias("words"))
-        .dropDuplicates(["set"]))
-    later = later_sets(ordered, texts).select(F.col("later").alias("set"),
-                                            F.lit(True).alias("later"))
-    removed = (lines.select("doc_id", "version", "line", "set")
-               .join(sets.select("set", "first").join(later, "set", "left"), "set")
-               .where(F.col("later") | (F.col("first") != place))
-               .groupBy("doc_id", "version").agg(F.collect_set("line").alias("gone")))
+        "doc_id", F.col("_version").alias("version"), "text"), word_ranks(docs))
+        .withColumn("row", F.monotonically_increasing_id()))
+    # Ids follow the order of the sets' first lines.
+    places = stored(lines.groupBy("set").agg(
+        F.min(F.struct("doc_id", "version", "line", "row")).alias("first")).orderBy("first")
+        .select(F.monotonically_increasing_id().alias("id"), "set", "first.*"))
+    sets = stored(places.select("id", "row").join(
+        lines.select("row", "size", "rarest", "sketch", "wide"), "row").drop("row"))
+    later = later_sets(sets, places.select("id", "doc_id", "version", "line"),
+                       versioned.select("doc_id", "_version", "text"))
+    marked = places.join(later.withColumnRenamed("later", "id").withColumn("later", F.lit(True)),
+                         "id", "left")
+    is_first = (F.col("l.doc_id").eqNullSafe(F.col("f.doc_id"))
+                & (F.col("l.version") == F.col("f.version")) & (F.col("l.line") == F.col("f.line")))
+    removed = (lines.select("doc_id", "version", "line", "set").alias("l")
+               .join(marked.alias("f"), F.col("l.set") == F.col("f.set"))
+               .where(F.col("f.later") | ~is_first)
+               .groupBy("l.doc_id", "l.version").agg(F.collect_set("l.line").alias("gone")))
     kept = F.transform(F.array(F.split("d.text", "\n")), lambda all_lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("r.gone")),
         lambda i: F.get(all_lines, i)), "\n"))[0]
     names = [c for c in docs.columns if c != "n_removed"]
     text = F.when(F.col("r.gone").isNull(), F.col("d.text")).otherwise(kept).alias("text")
-    return (versioned.alias("d").join(removed.alias("r"), same_text("r"), "left")
+    return (versioned.alias("d").join(removed.alias("r"), _same_document("r"), "left")
             .select(*[text if c == "text" else F.col(f"d.{c}") for c in names],
                     F.when(F.col("r.gone").isNull(), 0).otherwise(F.size("r.gone")).cast("long")
                     .alias("n_removed")))
