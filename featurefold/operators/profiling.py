@@ -155,10 +155,10 @@ def describe_numeric(df: DataFrame, col: str, by: str | None, measure: str) -> D
     by one ``explode``, so the statistics of all levels share one pass. Level
     and group form a non-NULL key (a NULL group value is kept as its own
     group), because the quantile operator joins on equal keys.
+    A group that holds only NULL values has count 0 and NULL statistics.
     """
     group = F.col(by).cast("string") if by else F.lit(None).cast("string")
-    base = df.select(F.col(col).cast("double").alias("_v"), group.alias("_g")) \
-             .where(F.col("_v").isNotNull())
+    base = df.select(F.col(col).cast("double").alias("_v"), group.alias("_g"))
     levels = [F.struct(F.lit(0).alias("lvl"), F.lit("").alias("grp"))]
     if by:
         levels.append(F.struct(F.when(F.col("_g").isNull(), 2).otherwise(1).alias("lvl"),
@@ -166,12 +166,12 @@ def describe_numeric(df: DataFrame, col: str, by: str | None, measure: str) -> D
     keyed = base.select("_v", F.explode(F.array(*levels)).alias("_k")) \
                 .select("_v", F.col("_k.lvl").alias("_lvl"), F.col("_k.grp").alias("_grp"))
     stats = keyed.groupBy("_lvl", "_grp").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("_v").alias("mean"),
+        F.count("_v").alias("count"), F.avg("_v").alias("mean"),
         F.stddev_samp("_v").alias("std"), F.min("_v").alias("min"),
         F.max("_v").alias("max"), F.sum("_v").alias("sum"))
     qs = exact_quantiles(keyed, "_v", [0.25, 0.5, 0.75], ["_lvl", "_grp"],
                          ["q25", "median", "q75"]).drop("n")
-    return (stats.join(qs, ["_lvl", "_grp"], "inner")
+    return (stats.join(qs, ["_lvl", "_grp"], "left")
                  .select(F.lit(measure).alias("measure"),
                          F.when(F.col("_lvl") == 1, F.col("_grp")).alias("group_value"),
                          F.col("count").cast("bigint"), "mean", "std", "min", "q25", "median",

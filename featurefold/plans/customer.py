@@ -20,15 +20,28 @@ from featurefold.operators.quality import TableChecks, run_checks
 from featurefold.operators.splits import expanding_bucket_folds, stratified_folds, time_buckets
 from featurefold.session import cut_lineage, run_path
 from featurefold.sources.files import write_table
-from featurefold.sources.tables import load
+from featurefold.sources.tables import SCHEMAS, cast_rename, load, load_raw
 
 KEY = "user_id"
 CATEGORICAL = ("age_category", "sex", "user_stage")
 
 
-def purchase_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed log with ``date`` parsed from YYYYMMDD to a DATE."""
-    log = load(spark, data_dir, "purchase_lines")
+#: Where a line stands in the stored log.
+INPUT_ORDER = ("file_path", "row_index")
+
+
+def purchase_log(spark: SparkSession, data_dir: str, input_order: bool = False) -> DataFrame:
+    """The typed log with ``date`` parsed from YYYYMMDD to a DATE.
+
+    ``input_order`` adds the file and the row number of each line.
+    """
+    if input_order:
+        raw = load_raw(spark, data_dir, "purchase_lines").select(
+            "*", *[f"_metadata.{c}" for c in INPUT_ORDER])
+        log = cast_rename(raw, [*SCHEMAS["purchase_lines"], ("file_path", "string"),
+                                ("row_index", "bigint")])
+    else:
+        log = load(spark, data_dir, "purchase_lines")
     return log.withColumn("date", parse_yyyymmdd("date"))
 
 
@@ -191,17 +204,17 @@ def build_customer_base(spark: SparkSession, data_dir: str, profile: str = "late
     """The baseline table: 31 features, 35 with refunds, 43 with 30/90-day activity too.
 
     ``profile`` takes each attribute from the latest non-NULL value ('latest')
-    or from the user's earliest line ('first'). Visit frequency divides by the
+    or from the user's earliest line by date, then input order ('first'). Visit frequency divides by the
     span, 0 for a zero span. Numbers are not imputed.
     """
-    log = purchase_log(spark, data_dir)
+    log = purchase_log(spark, data_dir, input_order=profile == "first")
     as_of = E.reference_date(log, "date")
     lines = identified_lines(log) if drop_null_user else log
     blocks = [E.spend_aggs(), E.diversity_aggs(), E.recency_aggs()]
     if profile == "latest":
         blocks.append(E.latest_profile_aggs())
     elif profile == "first":
-        blocks.append(E.first_profile_aggs())
+        blocks.append(E.first_profile_aggs(tie_break=INPUT_ORDER))
     else:
         raise ValueError(f"profile must be 'latest' or 'first', not {profile!r}")
     if refunds:

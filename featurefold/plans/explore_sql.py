@@ -39,11 +39,11 @@ def _describe(measure: str, table: str, col: str, group: str | None) -> str:
              f"quantile_cont({col}, 0.5) AS median, quantile_cont({col}, 0.75) AS q75, "
              f"max({col}) AS max, sum({col}) AS sum")
     overall = (f"SELECT '{measure}' AS measure, CAST(NULL AS VARCHAR) AS group_value, {stats} "
-               f"FROM {table} WHERE {col} IS NOT NULL")
+               f"FROM {table}")
     if group is None:
         return overall
     return (overall + f"\nUNION ALL\nSELECT '{measure}', CAST({group} AS VARCHAR), {stats} "
-            f"FROM {table} WHERE {col} IS NOT NULL GROUP BY {group}")
+            f"FROM {table} GROUP BY {group}")
 
 
 DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join([

@@ -51,3 +51,19 @@ def test_stratified_folds_ignore_partitioning(spark, sf_dir):
     b = stratified_folds(labels.select("user_id", F.col("churn").alias("target")),
                          "user_id", "target", 5, 42)
     assert a.exceptAll(b.select(*a.columns)).count() == 0
+
+
+def test_first_profile_takes_the_first_stored_line_of_a_day(spark, sf_dir, tmp_path):
+    # Made-up: one labelled user's lines of one day, the later ones with smaller product codes.
+    log = spark.read.parquet(f"{sf_dir}/purchase_lines.parquet")
+    user = spark.read.parquet(f"{sf_dir}/user_targets.parquet").first()["user_id"]
+    line = log.where("user_id IS NOT NULL").limit(1).drop("user_id", "jan_cd", "sex")
+    lines = line.crossJoin(spark.createDataFrame(
+        [(user, "9", "first"), (user, "1", "second"), (user, None, "third")],
+        "user_id string, jan_cd string, sex string").coalesce(1))
+    lines.select(log.columns).coalesce(1).sortWithinPartitions("sex").write.parquet(
+        f"{tmp_path}/purchase_lines.parquet")
+    for name in ("user_targets", "submission_users"):
+        spark.read.parquet(f"{sf_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    made = customer.build_customer_base(spark, str(tmp_path), profile="first")
+    assert [r["sex"] for r in made.where("user_id IS NOT NULL").collect()] == ["first"]

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from featurefold.operators import profiling
 from featurefold.plans import explore
 from featurefold.plans import explore_sql as ref
 
@@ -69,3 +70,10 @@ def test_mean_interval_bounds(spark, sf_dir, duck):
     again = explore.passenger_mean_interval(spark, sf_dir).toPandas()
     assert again.sort_values(["grouping", "value"]).reset_index(drop=True).equals(
         got.sort_values(["grouping", "value"]).reset_index(drop=True))
+
+
+def test_describe_keeps_groups_without_values(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "g string, v double")
+    got = {r["group_value"]: r for r in profiling.describe_numeric(rows, "v", "g", "v").collect()}
+    assert got["b"]["count"] == 0 and got["b"]["median"] is None and got["b"]["sum"] is None
+    assert got["a"]["median"] == 2.0 and got[None]["count"] == 2

@@ -54,6 +54,14 @@ def test_csv_round_trip_keeps_awkward_names(spark):
     assert got[0]["Name"] == 'Doe, Mr. "Jack, Jr" Smith'
     assert got[1]["Name"] == "  Roe, Mrs. Ann\nSecond line "
     assert got[1]["Fare"] is None and got[1]["Embarked"] is None
+    assert got[0]["Cabin"] == "" and got[1]["Cabin"] is None
+
+
+def test_auc_table_has_folds_mean_and_pooled(spark):
+    scored = spark.createDataFrame(
+        [(0, 1, 0.9), (0, 0, 0.1), (1, 1, 0.2), (1, 0, 0.3)], "fold int, label int, score double")
+    got = {(r["level"], r["fold"]): r["auc"] for r in retention.auc_table("time", scored).collect()}
+    assert got == {("fold", 0): 1.0, ("fold", 1): 0.0, ("mean", None): 0.5, ("pooled", None): 0.75}
 
 
 def test_roc_auc_counts_ties_as_half(spark):
@@ -138,6 +146,19 @@ def test_time_folds_find_no_signal_in_shuffled_labels(spark, sf_dir):
                                ["_h", "user_id"], out="_i").select("_i", "target")
     shuffled = users.join(labels, "_i").drop("_i")
     assert shuffled.count() == train.count()
-    real = retention.time_cv(train, retention.FEATURES).pooled.first()["auc"]
-    fake = retention.time_cv(shuffled, retention.FEATURES).pooled.first()["auc"]
+
+    def pooled_auc(rows):
+        scored = retention.time_cv(rows, retention.FEATURES).result.scored
+        return retention.auc_report(scored)[1].first()["auc"]
+
+    real = pooled_auc(train)
+    fake = pooled_auc(shuffled)
     assert real > 0.6 and fake < 0.6
+
+
+def test_fold_average_scores_every_submission_user_with_history(spark, sf_dir):
+    scores = retention.fold_model_average(spark, sf_dir).toPandas()
+    log = load(spark, sf_dir, "purchase_lines").select("user_id").distinct()
+    wanted = load(spark, sf_dir, "submission_users").join(log, "user_id", "left_semi").count()
+    assert len(scores) == scores["user_id"].nunique() == wanted
+    assert scores["pred"].between(0, 1).all()
