@@ -39,10 +39,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group; equal ids keep their first text."""
+    """One document of each group: that of the smallest id, or of equal ids the smallest text."""
     grouped = simhash.simhash_groups(docs)
     first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return first.select(COLUMNS).dropDuplicates(["doc_id"])
+    rest = [c for c in COLUMNS if c != "doc_id"]
+    return (first.groupBy("group_fp", "doc_id").agg(F.min(F.struct(rest)).alias("least"))
+            .select("doc_id", "least.*"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

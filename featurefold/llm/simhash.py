@@ -90,21 +90,24 @@ def link_fingerprints(fps: DataFrame) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """Adds ``fp`` and ``component_id`` to ``docs``.
+    """Adds ``fp``, ``component_id`` and ``group_fp`` to ``docs``.
 
     Fingerprints that differ in at most two bits are linked, directly or by way
     of others; component_id is the smallest doc_id of the group. Equal
     fingerprints are one node, however many documents share them. Repeated rows
-    and ids are kept; the id is NULL only where a whole group has none.
+    and ids are kept; the id is NULL only where a whole group has none. Groups
+    can share an id or have none, so group_fp, the smallest fingerprint of the
+    group, tells them apart.
     """
-    marked = cut_lineage(add_fingerprints(docs.drop("component_id"), shingle))
+    marked = cut_lineage(add_fingerprints(docs.drop("component_id", "group_fp"), shingle))
     firsts = cut_lineage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(link_fingerprints(firsts.select("fp")))
     joined = firsts.join(roots, firsts.fp == roots.node, "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
     groups = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(joined.join(groups, "root").select("fp", "component_id"), "fp").select(
-        *[c for c in marked.columns if c != "fp"], "fp", "component_id")
+    found = joined.join(groups, "root").select("fp", "component_id", F.col("root").alias("group_fp"))
+    return marked.join(found, "fp").select(
+        *[c for c in marked.columns if c != "fp"], "fp", "component_id", "group_fp")
 
 
 def simhash_report(docs: DataFrame) -> DataFrame:

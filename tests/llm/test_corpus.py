@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from featurefold.llm import (bpe, chat, langid, lines, mixing, neighbours, quality, simhash,
                              substrings, suffixes, toxicity)
 
@@ -192,3 +193,17 @@ def test_fingerprints_link_at_two_bits(spark):
     apart = lambda a, b: ((a ^ b) & 2**64 - 1).bit_count()
     wanted = [(a, b) for i, a in enumerate(signed) for b in signed[i + 1:] if apart(a, b) <= 2]
     assert sorted((r.a, r.b) for r in made.collect()) == wanted
+
+
+def test_each_near_duplicate_group_keeps_one_document(spark):
+    # Made-up texts: unrelated ones without an id or with a shared id, and copies.
+    text = [" ".join(f"t{k}w{i}" for i in range(30)) for k in range(6)]
+    rows = [(None, text[0]), (None, text[1]), (None, text[1]), (7, text[2]), (7, text[3]),
+            (7, text[3].upper()), (8, text[3]), (9, text[4]), (None, text[4]), (3, text[5])]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    made = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert made.columns == docs.columns
+    wanted = [(None, text[0]), (None, text[1]), (7, text[2]), (7, text[3].upper()), (9, text[4]),
+              (3, text[5])]
+    assert Counter((r.doc_id, r.text) for r in made.collect()) == Counter(wanted)
