@@ -103,9 +103,10 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, seed: int = 7) ->
 
     ``vectors`` has vec_id, label and embedding. Equal vectors are compared
     once. Vectors that are NULL, zero or hold NULL or non-finite components, and
-    rows without a label, link with nothing. Trees are fitted on about
-    SAMPLE_ROWS rows; every row is indexed. Leaves of more than BLOCK_ROWS rows
-    are compared by several tasks, each asking for a part of the rows.
+    rows without a label, link with nothing, and vectors of different lengths
+    do not link. Each length has trees of its own, fitted on about SAMPLE_ROWS
+    rows; every row is indexed. Leaves of more than BLOCK_ROWS rows are compared
+    by several tasks, each asking for a part of the rows.
 
     Returns vec_id, n_links (other rows linked directly), component_id (the
     smallest vec_id reachable) and kept (vec_id is component_id), a row for
@@ -118,48 +119,53 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, seed: int = 7) ->
     rows = vectors.select("vec_id", "label", "embedding", usable.alias("usable"))
     distinct = cut_lineage(rows.where("usable").groupBy("label", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("id", F.monotonically_increasing_id()))
-    count, labels = distinct.agg(F.count("*"), F.count_distinct("label")).head()
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("width", F.size("embedding")))
+    widths = distinct.groupBy("width").agg(F.count("*"), F.count_distinct("label")).collect()
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                             F.col("vec_id").alias("component_id"))
-    if count == 0:
+    if not widths:
         return alone.withColumn("kept", F.lit(True))
-    share = min(1.0, SAMPLE_ROWS / count)
-    sample = [r.embedding for r in distinct.where(
-        F.pmod(F.xxhash64("embedding", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
-        .select("embedding").toLocalIterator()] or [distinct.head().embedding]
-    width = max(map(len, sample))
-    depth = int(np.clip(np.ceil(np.log2(count / labels / LEAF_ROWS)), 0, 16))
-    forest = fit_trees(_unit([v for v in sample if len(v) == width]), depth, TREES, seed)
+    forests = {}
+    for width, count, labels in widths:
+        share = min(1.0, SAMPLE_ROWS / count)
+        of_width = distinct.where(F.col("width") == width)
+        sample = [r.embedding for r in of_width.where(
+            F.pmod(F.xxhash64("embedding", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
+            .select("embedding").toLocalIterator()] or [of_width.head().embedding]
+        depth = int(np.clip(np.ceil(np.log2(count / labels / LEAF_ROWS)), 0, 16))
+        forests[width] = fit_trees(_unit(sample), depth, TREES, seed)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            unit = _unit(batch.column(1).to_pylist())
-            found = [leaves_of(unit, tree) for tree in forest]
-            row = np.concatenate([r for r, _ in found])
-            leaf = np.concatenate([(t << depth) + leaf for t, (_, leaf) in enumerate(found)])
-            order = np.lexsort((leaf, row))
-            row, leaf = row[order], leaf[order]
-            starts = np.searchsorted(row, np.arange(len(unit) + 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(starts, pa.int32()),
-                                                           pa.array(leaf, pa.int64()))],
-                ["id", "leaves"])
-
-    places = distinct.where(F.size("embedding") == width).select("id", "embedding").mapInArrow(
+            widths = batch.column(2).to_numpy()
+            for width in np.unique(widths):
+                part = batch.filter(pa.array(widths == width))
+                unit = _unit(part.column(1).to_pylist())
+                found = [leaves_of(unit, tree) for tree in forests[width]]
+                row = np.concatenate([r for r, _ in found])
+                leaf = np.concatenate([(t << len(tree[0])) + leaf for t, (tree, (_, leaf))
+                                       in enumerate(zip(forests[width], found))])
+                order = np.lexsort((leaf, row))
+                row, leaf = row[order], leaf[order]
+                starts = np.searchsorted(row, np.arange(len(unit) + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(pa.array(starts, pa.int32()),
+                                                              pa.array(leaf, pa.int64()))],
+                    ["id", "leaves"])
+
+    places = distinct.select("id", "embedding", "width").mapInArrow(
         place, "id bigint, leaves array<bigint>")
     placed = cut_lineage(distinct.join(places, "id").select(
-        "id", "label", F.col("embedding").alias("vector"), "copies", "leaves"))
-    filled = placed.select("label", F.explode("leaves").alias("leaf")).groupBy(
-        "label", "leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+        "id", "label", "width", F.col("embedding").alias("vector"), "copies", "leaves"))
+    filled = placed.select("label", "width", F.explode("leaves").alias("leaf")).groupBy(
+        "label", "width", "leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     in_leaf = (placed.withColumn("leaf", F.explode("leaves")).join(
-        filled.where("blocks > 1"), ["label", "leaf"], "left")
+        filled.where("blocks > 1"), ["label", "width", "leaf"], "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("asks", F.pmod("id", "blocks") == F.col("block")))
-    told = cut_lineage(in_leaf.groupBy("label", "leaf", "block").applyInPandas(
+    told = cut_lineage(in_leaf.groupBy("label", "width", "leaf", "block").applyInPandas(
         lambda rows: compare_leaf(rows, least), "id bigint, n bigint, root bigint"))
     roots = connected_components(told.select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = (distinct.join(told.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")

@@ -147,6 +147,17 @@ def test_embedding_links_match_brute_force(spark):
     assert (made.n_links[[900, 901, 902, 903]] == 0).all()
 
 
+def test_embeddings_of_every_length_link(spark):
+    random = np.random.default_rng(5)
+    found = [random.standard_normal(n) for n in [16] * 30 + [17] * 5 + [3]]
+    near = [v + 0.001 * random.standard_normal(len(v)) for v in found]
+    rows = [(i, 0, v.tolist()) for i, v in enumerate(found + near)]
+    made = neighbours.embedding_groups(spark.createDataFrame(
+        rows, "vec_id int, label int, embedding array<float>"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in made.collect()} == {
+        i: (1, i % len(found)) for i in range(len(rows))}
+
+
 def test_held_out_toxicity_and_language(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
