@@ -23,6 +23,7 @@ TREES = 6
 LEAF_ROWS = 200
 SAMPLE_ROWS = 20_000
 SPILL = 0.05
+MOST_LEVELS = 16
 BLOCK_ROWS = 2048
 
 
@@ -49,13 +50,17 @@ def fit_trees(sample: np.ndarray, depth: int, trees: int, seed: int) -> list[tup
     return forest
 
 
-def leaves_of(unit: np.ndarray, tree: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """(row, leaf) of every vector; a vector near split points is in several leaves."""
+def leaves_of(unit: np.ndarray, tree: tuple, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, leaf) of every vector; a vector near split points is in several leaves.
+
+    A vector passes only the first ``depth`` levels, and then stays to the left.
+    """
     ways, cuts, spill = tree
     row, node = np.arange(len(unit)), np.zeros(len(unit), np.int64)
     for level, along in enumerate((unit @ ways.T).T):
         above = along[row] - cuts[level][node]
-        low, high = above <= spill[level], above > -spill[level]
+        ends = depth[row] <= level
+        low, high = ends | (above <= spill[level]), ~ends & (above > -spill[level])
         row, node = (np.concatenate([row[low], row[high]]),
                      np.concatenate([2 * node[low], 2 * node[high] + 1]))
     return row, node
@@ -105,8 +110,10 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, seed: int = 7) ->
     once. Vectors that are NULL, zero or hold NULL or non-finite components, and
     rows without a label, link with nothing, and vectors of different lengths
     do not link. Each length has trees of its own, fitted on about SAMPLE_ROWS
-    rows; every row is indexed. Leaves of more than BLOCK_ROWS rows are compared
-    by several tasks, each asking for a part of the rows.
+    rows, and the rows of a label pass as many of their levels as it takes to
+    get leaves of about LEAF_ROWS; smaller labels are one leaf. Leaves of more
+    than BLOCK_ROWS rows are compared by several tasks, each asking for a part
+    of the rows.
 
     Returns vec_id, n_links (other rows linked directly), component_id (the
     smallest vec_id reachable) and kept (vec_id is component_id), a row for
@@ -121,19 +128,20 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, seed: int = 7) ->
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("id", F.monotonically_increasing_id())
         .withColumn("width", F.size("embedding")))
-    widths = distinct.groupBy("width").agg(F.count("*"), F.count_distinct("label")).collect()
+    levels = F.least(F.ceil(F.log2(F.col("count") / LEAF_ROWS)), F.lit(MOST_LEVELS))
+    large = cut_lineage(distinct.groupBy("label", "width").count().where(
+        F.col("count") > LEAF_ROWS).withColumn("depth", levels.cast("int")))
+    split = distinct.join(large, ["label", "width"])
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                             F.col("vec_id").alias("component_id"))
-    if not widths:
+    if distinct.isEmpty():
         return alone.withColumn("kept", F.lit(True))
     forests = {}
-    for width, count, labels in widths:
+    for width, depth, count in large.groupBy("width").agg(F.max("depth"), F.sum("count")).collect():
         share = min(1.0, SAMPLE_ROWS / count)
-        of_width = distinct.where(F.col("width") == width)
-        sample = [r.embedding for r in of_width.where(
-            F.pmod(F.xxhash64("embedding", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
-            .select("embedding").toLocalIterator()] or [of_width.head().embedding]
-        depth = int(np.clip(np.ceil(np.log2(count / labels / LEAF_ROWS)), 0, 16))
+        sample = [r.embedding for r in split.where((F.col("width") == width) & (
+            F.pmod(F.xxhash64("embedding", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))))
+            .select("embedding").toLocalIterator()]
         forests[width] = fit_trees(_unit(sample), depth, TREES, seed)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +150,8 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, seed: int = 7) ->
             for width in np.unique(widths):
                 part = batch.filter(pa.array(widths == width))
                 unit = _unit(part.column(1).to_pylist())
-                found = [leaves_of(unit, tree) for tree in forests[width]]
+                depth = part.column(3).to_numpy()
+                found = [leaves_of(unit, tree, depth) for tree in forests[width]]
                 row = np.concatenate([r for r, _ in found])
                 leaf = np.concatenate([(t << len(tree[0])) + leaf for t, (tree, (_, leaf))
                                        in enumerate(zip(forests[width], found))])
@@ -154,10 +163,11 @@ def embedding_groups(vectors: DataFrame, least: float = 0.98, seed: int = 7) ->
                                                               pa.array(leaf, pa.int64()))],
                     ["id", "leaves"])
 
-    places = distinct.select("id", "embedding", "width").mapInArrow(
+    places = split.select("id", "embedding", "width", "depth").mapInArrow(
         place, "id bigint, leaves array<bigint>")
-    placed = cut_lineage(distinct.join(places, "id").select(
-        "id", "label", "width", F.col("embedding").alias("vector"), "copies", "leaves"))
+    placed = cut_lineage(distinct.join(places, "id", "left").select(
+        "id", "label", "width", F.col("embedding").alias("vector"), "copies",
+        F.coalesce("leaves", F.array(F.lit(0).cast("long"))).alias("leaves")))
     filled = placed.select("label", "width", F.explode("leaves").alias("leaf")).groupBy(
         "label", "width", "leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     in_leaf = (placed.withColumn("leaf", F.explode("leaves")).join(

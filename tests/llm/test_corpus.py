@@ -158,6 +158,25 @@ def test_embeddings_of_every_length_link(spark):
         i: (1, i % len(found)) for i in range(len(rows))}
 
 
+def test_leaves_of_a_large_label_stay_small(spark, monkeypatch):
+    random = np.random.default_rng(9)
+    base = random.standard_normal((1500, 16))
+    found = np.concatenate([base, base + 0.001 * random.standard_normal(base.shape)])
+    rows = [(i, 0, v.tolist()) for i, v in enumerate(found)]
+    rows += [(5000 + i, 1 + i, v.tolist()) for i, v in enumerate(found[:300])]
+    compare = neighbours.compare_leaf
+
+    def compare_small(leaf, least):
+        assert len(leaf) < 1000
+        return compare(leaf, least)
+
+    monkeypatch.setattr(neighbours, "compare_leaf", compare_small)
+    made = neighbours.embedding_groups(spark.createDataFrame(
+        rows, "vec_id int, label int, embedding array<float>"))
+    links = {r.vec_id: r.n_links for r in made.collect()}
+    assert links == {i: int(i < 5000) for i, _, _ in rows}
+
+
 def test_held_out_toxicity_and_language(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
