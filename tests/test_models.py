@@ -135,6 +135,15 @@ def test_sales_forecast_beats_lag7_and_covers_requests(spark, sf_dir):
     assert preds.where(bad).count() == 0
 
 
+def test_validation_loss_ends_the_boosting(spark, data_root):
+    from featurefold.plans import forecast
+    curve = forecast.early_stopping_rounds(spark, os.path.join(data_root, "sf0.001"), rounds=3,
+                                           patience=3).collect()
+    best, stop = curve[0]["best_round"], curve[0]["stopped_round"]
+    assert stop == best + 3 == len(curve)
+    assert min(curve, key=lambda r: r["valid_rmse"])["round"] == best
+
+
 def test_time_folds_find_no_signal_in_shuffled_labels(spark, sf_dir):
     """Labels permuted across users by a seeded hash order: pooled AUC falls to chance."""
     from featurefold.operators.ranking import global_row_number
