@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurefold.llm import (bpe, langid, lines, mixing, neighbours, quality, simhash, substrings,
-                             toxicity)
+from featurefold.llm import (bpe, contamination, divergence, langid, lines, mixing, neighbours, quality,
+                             simhash, substrings, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,14 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding vector."""
     return neighbours.embedding_groups(_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document comes from benchmark items, and from which."""
+    return contamination.contamination_report(_table(spark, data_dir, "documents"),
+                                              _table(spark, data_dir, "benchmark"))
+
+
+def source_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words each one prefers."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))

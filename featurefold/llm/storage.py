@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from featurefold.session import run_path
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, **options: int) -> DataFrame:
     """``df`` written as compressed Parquet in the shared folder and read again.
 
     Like a checkpoint it outlives lost executors, but takes less room.
+    ``options`` are those of the Parquet writer.
     """
     path = run_path(df.sparkSession, "tables")
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
