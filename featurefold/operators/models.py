@@ -12,8 +12,9 @@ instead of recomputing the feature lineage.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurefold.operators.boosting import StoppedClassifier, fit_classifier
 from featurefold.session import cut_lineage
 
 
@@ -69,7 +71,7 @@ def model_pipeline(spec: FeatureSpec, estimator, extra: Sequence = ()) -> Pipeli
     return Pipeline(stages=[*indexers, assembler, *extra, estimator])
 
 
-def boosted_classifier(rounds: int = 10, depth: int = 4, step: float = 0.2,
+def boosted_classifier(rounds: int, depth: int = 4, step: float = 0.2,
                        min_rows: int = 20, seed: int = 42, **params) -> GBTClassifier:
     """Binary boosted trees on the 'features' column."""
     return GBTClassifier(featuresCol="features", maxIter=rounds, maxDepth=depth, stepSize=step,
@@ -83,10 +85,16 @@ def probability_of_one(scored: DataFrame, out: str = "score") -> DataFrame:
 
 @dataclass
 class FoldResult:
+    """The scored validation rows, and each fold's model and its number of rounds."""
+
     scored: DataFrame
-    models: list[PipelineModel]
+    models: list[StoppedClassifier]
     folds: list[int]
 
+    @property
+    def mean_rounds(self) -> int:
+        return max(1, sum(m.rounds for m in self.models) // max(1, len(self.models)))
+
 
 def run_concurrently(fn, items: Sequence, parallelism: int = 4) -> list:
     """``[fn(x) for x in items]`` with up to ``parallelism`` Spark jobs in flight.
@@ -102,14 +110,16 @@ def run_concurrently(fn, items: Sequence, parallelism: int = 4) -> list:
         return list(pool.map(fn, items))
 
 
-def fit_folds(df: DataFrame, spec: FeatureSpec, pipeline: Pipeline, fold_col: str = "fold",
-              role_col: str | None = None, keep: Sequence[str] = (),
-              parallelism: int = 4) -> FoldResult:
-    """Fit one model per fold and score that fold's validation rows.
+def fit_folds(df: DataFrame, spec: FeatureSpec, pipeline: Callable[[int], Pipeline],
+              fold_col: str = "fold", role_col: str | None = None, keep: Sequence[str] = (),
+              patience: int = 12, refit: bool = False, parallelism: int = 4) -> FoldResult:
+    """Fit one boosted model per fold and score that fold's validation rows.
 
-    With ``role_col`` the rows carry 'train'/'valid' per fold (one row per
-    entity and fold); without it each entity has one fold and trains on all
-    other folds. The fold ids are a handful of values read from the data.
+    ``pipeline(rounds)`` makes the model to fit; the fold's validation AUC
+    chooses the rounds, and ``refit`` leaves out the trees beyond them. With ``role_col`` the rows carry 'train'/'valid' per fold
+    (one row per entity and fold); without it each entity has one fold and
+    trains on all other folds. The fold ids are a handful of values read from
+    the data.
     """
     rows = cut_lineage(prepare(df, spec))
     folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
@@ -122,25 +132,19 @@ def fit_folds(df: DataFrame, spec: FeatureSpec, pipeline: Pipeline, fold_col: st
         else:
             train = rows.where(F.col(fold_col) != k)
             valid = rows.where(F.col(fold_col) == k)
-        model = pipeline.fit(train)
-        out = probability_of_one(model.transform(valid))
-        return model, out.select(*keep, F.col(spec.label).alias("label"),
-                                 F.lit(k).cast("int").alias(fold_col), "score")
+        model = fit_classifier(pipeline, train, valid, spec.label, patience, refit)
+        return model, model.score(valid).select(
+            *keep, F.col(spec.label).alias("label"), F.lit(k).cast("int").alias(fold_col), "score")
 
-    fitted = run_concurrently(fit_one, folds, parallelism)
-    models = [m for m, _ in fitted]
-    scored = [s for _, s in fitted]
-    result = scored[0]
-    for s in scored[1:]:
-        result = result.unionByName(s)
-    return FoldResult(result, models, folds)
+    models, scored = zip(*run_concurrently(fit_one, folds, parallelism))
+    return FoldResult(reduce(DataFrame.unionByName, scored), list(models), folds)
 
 
-def mean_importance(models: Sequence[PipelineModel], names: Sequence[str]) -> list[tuple]:
+def mean_importance(models: Sequence[StoppedClassifier], names: Sequence[str]) -> list[tuple]:
     """(feature, mean importance over the models) from tree models' normalised importances."""
     totals = [0.0] * len(names)
     for m in models:
-        imp = m.stages[-1].featureImportances.toArray()
+        imp = m.model.stages[-1].featureImportances.toArray()
         for i in range(len(names)):
             totals[i] += float(imp[i])
     return [(n, t / len(models)) for n, t in zip(names, totals)]
