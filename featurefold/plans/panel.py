@@ -13,6 +13,8 @@ tables as ``<name>.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,19 +113,23 @@ def panel_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_mart(spark, build_panel_mart(*tables), "panel_feature_mart")
 
 
-def build_panel_baseline(train: DataFrame, test: DataFrame, keep_date: bool = False) -> DataFrame:
+def build_panel_baseline(train: DataFrame, test: DataFrame, keep_date: bool = False,
+                         sales_known_before: dt.date | None = None) -> DataFrame:
     """The ten baseline forecasting features over training and forecast rows.
 
     Family codes follow first appearance in training rows sorted by store,
     family and date; weekday 0 is Monday; lags 7 and 14 count rows over the
     stacked series and are 0 when undefined. Rows after the latest training
-    date are 'test'.
+    date are 'test'. With ``sales_known_before`` a lag that falls on that date or
+    later is 0 too, as a forecast made on that day would have it.
     """
     stacked = stack_datasets(train, test.withColumn("sales", F.lit(None).cast("double")))
     parted = split_by_cutoff(stacked, "date", train, "dataset")
     codes = first_seen_codes(train, "family", ["store_nbr", "family", "date"], "family_code")
     df = apply_codes(parted, codes, "family")
-    lags = lag_columns(SERIES, "date", "sales", (7, 14))
+    known = F.lit(True) if sales_known_before is None else F.col("date") < sales_known_before
+    df = df.withColumn("_known", F.when(known, F.col("sales")))
+    lags = lag_columns(SERIES, "date", "_known", (7, 14), "sales_lag_{n}")
     df = df.withColumns({
         **date_parts("date", "monday"),
         **{k: F.coalesce(v, F.lit(0.0)) for k, v in lags.items()},
