@@ -1,8 +1,9 @@
 """Lookups and enrichment joins.
 
-Small sides are broadcast only after their row count has been checked against
-a bound; above the bound the join stays a shuffle join, which adaptive query
-execution may still turn into a broadcast at run time from measured sizes.
+Spark chooses how to join: it broadcasts a side whose estimated size allows it,
+and adaptive execution may still do so at run time from measured sizes. Only
+a calendar, with one row per day, is always broadcast. Sides that are stored
+already can be counted at little cost; ``sized_broadcast`` does so.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ def sized_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 
 def enrich_dimension(fact: DataFrame, dim: DataFrame, key: Sequence[str] | str,
-                     cols: Sequence[str] | Mapping[str, str] | None = None,
-                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                     cols: Sequence[str] | Mapping[str, str] | None = None) -> DataFrame:
     """Many-to-one left lookup of dimension attributes; unknown keys give NULLs.
 
     ``dim`` must be unique on ``key``. ``cols`` lists the attributes to take, or
@@ -38,7 +38,7 @@ def enrich_dimension(fact: DataFrame, dim: DataFrame, key: Sequence[str] | str,
         cols = [c for c in dim.columns if c not in keys]
     renames = dict(cols) if isinstance(cols, Mapping) else {c: c for c in cols}
     side = dim.select(*keys, *[F.col(a).alias(b) for a, b in renames.items()])
-    return fact.join(sized_broadcast(side, max_rows), keys, "left")
+    return fact.join(side, keys, "left")
 
 
 def join_with_default(fact: DataFrame, side: DataFrame, keys: Sequence[str],
@@ -83,7 +83,7 @@ def join_filled_series(fact: DataFrame, series: DataFrame, date_col: str, value_
     """
     filled = fill_series_calendar(series, date_col, value_col,
                                   fact if fill_gaps else None, out)
-    joined = fact.join(sized_broadcast(filled), date_col, "left")
+    joined = fact.join(F.broadcast(filled), date_col, "left")
     if default is None:
         return joined
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(default)))
@@ -99,7 +99,7 @@ def flag_membership(fact: DataFrame, events: DataFrame, key: Sequence[str] | str
     keys = [key] if isinstance(key, str) else list(key)
     ev = events.where(predicate) if predicate is not None else events
     marks = ev.select(*keys).distinct().withColumn(out, F.lit(1))
-    return (fact.join(sized_broadcast(marks), keys, "left")
+    return (fact.join(marks, keys, "left")
                 .withColumn(out, F.coalesce(F.col(out), F.lit(0))))
 
 
@@ -109,7 +109,7 @@ def join_event_types(fact: DataFrame, events: DataFrame, key: Sequence[str] | st
     """One-to-many left join to the distinct (key, type) pairs, with a matched flag."""
     keys = [key] if isinstance(key, str) else list(key)
     pairs = events.select(*keys, F.col(type_col).alias(out)).distinct()
-    return (fact.join(sized_broadcast(pairs), keys, "left")
+    return (fact.join(pairs, keys, "left")
                 .withColumn(matched, F.when(F.col(out).isNotNull(), 1).otherwise(0)))
 
 
@@ -126,30 +126,3 @@ def attach_labels(features: DataFrame, labels: DataFrame, score_ids: DataFrame,
                     .withColumn(target, F.lit(None).cast("int"))
                     .withColumn(tag_col, F.lit("test")))
     return train.unionByName(test)
-
-
-def join_feature_blocks(blocks: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join per-entity blocks onto the first one by key."""
-    out = blocks[0]
-    for b in blocks[1:]:
-        out = out.join(b, key, "left")
-    return out
-
-
-def attach_statistic(df: DataFrame, by: Sequence[str], stat: Column, out: str) -> DataFrame:
-    """Join a group statistic onto each row; a NULL group key never matches.
-
-    With empty ``by`` the statistic is global and is joined as a one-row frame.
-    """
-    if not by:
-        one = df.agg(stat.alias(out))
-        return df.crossJoin(F.broadcast(one))
-    stats = df.groupBy(*by).agg(stat.alias(out))
-    return df.join(stats, list(by), "left")
-
-
-def align_grain(a: DataFrame, b: DataFrame, keys: Sequence[str],
-                a_aggs: Sequence[Column], b_aggs: Sequence[Column]) -> DataFrame:
-    """Aggregate both inputs to the shared grain and inner-join them."""
-    return (a.groupBy(*keys).agg(*a_aggs)
-             .join(b.groupBy(*keys).agg(*b_aggs), list(keys), "inner"))

@@ -205,8 +205,3 @@ def learners(num_features: int, seed: int = 42) -> dict[str, tuple[object, list]
         "boosted_trees": (boosted_classifier(rounds=20, depth=3, seed=seed), []),
         "rbf_svm": (LinearSVC(featuresCol="rff", maxIter=100, regParam=0.01), [scaler, rff]),
     }
-
-
-def predicted_class(scored: DataFrame, out: str = "pred_class") -> DataFrame:
-    return scored.withColumn(out, F.col("prediction").cast("int"))
-

@@ -162,8 +162,3 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(nm) for i, nm in enumerate(names)])
     # One row per group: materialised so callers join a small table, not a lineage.
     return cut_lineage(result)
-
-
-def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median",
-                 partitions: int | None = None) -> DataFrame:
-    return exact_quantiles(df, value, [0.5], by, [name], partitions)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurefold.functions.columns import flag
 
 
 def tag_dataset(df: DataFrame, tag: str, null_cols: Mapping[str, str] | None = None,
@@ -27,12 +26,6 @@ def stack_datasets(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def split_by_tag(df: DataFrame, tag_col: str = "dataset",
-                 tags: Sequence[str] = ("train", "test")) -> tuple[DataFrame, ...]:
-    """Recover each tagged part after features were built on the stacked frame."""
-    return tuple(df.where(F.col(tag_col) == t) for t in tags)
-
-
 def split_by_cutoff(df: DataFrame, date_col: str, train: DataFrame,
                     out: str = "part") -> DataFrame:
     """Label rows 'train' up to the latest date of ``train`` and 'test' after it.
@@ -45,18 +38,3 @@ def split_by_cutoff(df: DataFrame, date_col: str, train: DataFrame,
               .withColumn(out, F.when(F.col(date_col) <= F.col("_cutoff"), "train")
                           .otherwise("test"))
               .drop("_cutoff"))
-
-
-def indicator_flags(df: DataFrame, predicates: Mapping[str, object]) -> DataFrame:
-    """0/1 flag columns from predicates; a NULL predicate gives 0."""
-    return df.withColumns({name: flag(p) for name, p in predicates.items()})
-
-
-def select_features(df: DataFrame, keep: Sequence[str] | None = None,
-                    drop: Sequence[str] = ()) -> DataFrame:
-    out = df.select(*keep) if keep is not None else df
-    return out.drop(*drop) if drop else out
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()

@@ -45,22 +45,6 @@ def rolling_std_columns(keys: Sequence[str], order, col: str, sizes: Sequence[in
             for n in sizes}
 
 
-def lag_features(df: DataFrame, keys: Sequence[str], order, col: str,
-                 lags: Sequence[int] = (7, 14, 21, 28), name: str = "{col}_lag_{n}") -> DataFrame:
-    return df.withColumns(lag_columns(keys, order, col, lags, name))
-
-
-def rolling_mean(df: DataFrame, keys: Sequence[str], order, col: str,
-                 sizes: Sequence[int] = (7, 14, 28),
-                 name: str = "{col}_rolling_mean_{n}") -> DataFrame:
-    return df.withColumns(rolling_mean_columns(keys, order, col, sizes, name))
-
-
-def rolling_std(df: DataFrame, keys: Sequence[str], order, col: str,
-                sizes: Sequence[int] = (28,), name: str = "{col}_rolling_std_{n}") -> DataFrame:
-    return df.withColumns(rolling_std_columns(keys, order, col, sizes, name))
-
-
 def forward_fill(df: DataFrame, keys: Sequence[str], order, col: str,
                  out: str | None = None) -> DataFrame:
     """Carry the last non-NULL value forward; leading NULLs stay NULL.

@@ -22,7 +22,7 @@ from featurefold.functions.dates import calendar_flags, date_parts, day_name, da
 from featurefold.operators.encode import apply_codes, first_seen_codes, sorted_codes
 from featurefold.operators.joins import (enrich_dimension, fill_series_calendar,
                                          flag_membership, join_event_types,
-                                         join_filled_series, join_with_default, sized_broadcast)
+                                         join_filled_series, join_with_default)
 from featurefold.operators.metrics import fold_summary, regression_losses, rmsle
 from featurefold.operators.profiling import (date_coverage, joint_histogram, pearson,
                                              resample, seasonal_profile, top_bottom_groups,

@@ -124,7 +124,7 @@ def test_sales_forecast_beats_lag7_and_covers_requests(spark, sf_dir):
     from featurefold.operators.metrics import fold_summary
     from featurefold.plans import forecast
     rows = forecast.panel_features(spark, sf_dir)
-    report, _ = forecast.backtest(rows, rounds=30)
+    report, _ = forecast.backtest(rows)
     boosted = fold_summary(report, "fold", "rmsle").first()["mean"]
     lag7 = fold_summary(forecast.lag7_fold_scores(rows), "fold", "rmsle").first()["mean"]
     assert boosted < lag7
@@ -137,7 +137,7 @@ def test_sales_forecast_beats_lag7_and_covers_requests(spark, sf_dir):
 
 def test_validation_loss_ends_the_boosting(spark, data_root):
     from featurefold.plans import forecast
-    curve = forecast.early_stopping_rounds(spark, os.path.join(data_root, "sf0.001"), rounds=3,
+    curve = forecast.early_stopping_rounds(spark, os.path.join(data_root, "sf0.001"),
                                            patience=3).collect()
     best, stop = curve[0]["best_round"], curve[0]["stopped_round"]
     assert stop == best + 3 == len(curve)
