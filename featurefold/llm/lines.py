@@ -26,7 +26,7 @@ from featurefold.llm.storage import stored
 
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 16
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 WIDE_FROM = 41
 #: From so many lines with one rare word on, they are first compared with the earliest of them.
 COMMON = 16
@@ -196,15 +196,23 @@ def leader_pairs(sets: DataFrame) -> DataFrame:
             .groupBy("later").agg(F.max_by("earlier", "shared").alias("earlier")))
 
 
-def candidate_pairs(asked: DataFrame, sets: DataFrame) -> DataFrame:
-    """(later, earlier): an ``asked`` set and one before it, with a rare word in common."""
-    size, other = F.col("l.size"), F.col("e.size")
-    return (_rare_words(asked).alias("l").join(
-        _rare_words(sets).alias("e"),
+def candidate_pairs(led: DataFrame, sets: DataFrame) -> DataFrame:
+    """(later, earlier): a set that isn't in ``led`` and one before it that may be similar.
+
+    All words that two sets share come at or after the rarest of them, so the
+    words from there on must be enough in both. Sets in ``led`` look for no
+    partner: their size is negative, which fails every comparison of ``l``. Both
+    sides of the join are thus the same rows, which Spark shuffles once.
+    """
+    words = _rare_words(sets.join(led, F.col("id") == F.col("later"), "left").withColumn(
+        "size", F.when(F.col("later").isNull(), F.col("size")).otherwise(-F.col("size"))))
+    size, other = F.col("l.size"), F.abs("e.size")
+    return (words.alias("l").join(
+        words.alias("e"),
         (F.col("l.word") == F.col("e.word")) & (F.col("e.id") < F.col("l.id"))
         & (F.least(size, other) >= SIMILARITY * F.greatest(size, other) - 1e-9)
         & (F.least(size - F.col("l.place"), other - F.col("e.place"))
-           + F.least("l.place", "e.place") >= _least_shared(size, other))
+           >= _least_shared(size, other))
         & (F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("e.sketch")))
            <= _most_apart(size, other)))
         .select(F.col("l.id").alias("later"), F.col("e.id").alias("earlier")).distinct())
@@ -247,8 +255,7 @@ def later_sets(sets: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame
     """
     leaders = stored(plausible_pairs(leader_pairs(sets), sets))
     led = stored(similar_pairs(leaders.drop("apart"), stored(line_texts(leaders, places, docs))))
-    asked = sets.join(led, F.col("id") == F.col("later"), "left_anti")
-    pairs = stored(plausible_pairs(candidate_pairs(asked, sets), sets))
+    pairs = stored(plausible_pairs(candidate_pairs(led, sets), sets))
     texts = stored(line_texts(pairs, places, docs))
     near = stored(similar_pairs(pairs.groupBy("later").agg(
         F.min_by("earlier", "apart").alias("earlier")), texts))
