@@ -19,9 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurefold.llm.batches import add_from_text
+
 DIMENSIONS = 2048
 SAMPLE_PER_LANGUAGE = 5_000
 CHUNK = 200
+BLOCK = 4096
 
 
 def held_out(doc_id: Column) -> Column:
@@ -59,6 +62,11 @@ def bound_vectors(grams: np.ndarray) -> np.ndarray:
     return bound
 
 
+def _blocks(size: int) -> list[slice]:
+    """Slices that keep the bound vectors of many trigrams within bounded memory."""
+    return [slice(start, start + BLOCK) for start in range(0, size, BLOCK)]
+
+
 def _counted(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct trigrams of some texts, and for every occurrence its text and trigram."""
     found = [trigrams(text) for text in texts]
@@ -90,7 +98,9 @@ def fit_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
                     grams, _, which = _counted(list(texts))
                     if len(grams):
                         times = np.bincount(which, minlength=len(grams)).astype(np.float32)
-                        sums[lang] = sums.get(lang, 0) + (times @ bound_vectors(grams)).astype(float)
+                        for block in _blocks(len(grams)):
+                            sums[lang] = sums.get(lang, 0) + (
+                                times[block] @ bound_vectors(grams[block])).astype(float)
         if sums:
             yield pd.DataFrame({"lang": list(sums), "profile": list(sums.values())})
 
@@ -115,25 +125,24 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     unit = (unit - unit.mean(axis=0) * (len(unit) > 1)).astype(np.float32)
     unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-9)
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for start in range(0, len(frame), CHUNK):
-                part = frame[start:start + CHUNK].copy()
-                grams, text, which = _counted(list(part["text"]))
-                near = bound_vectors(grams) @ unit.T if len(grams) else np.zeros((0, len(unit)))
-                alike = np.stack([np.bincount(text, near[which, i], len(part))
-                                  for i in range(len(unit))], axis=1)
-                has = np.bincount(text, minlength=len(part)) > 0
-                alike = np.maximum(alike, 0)
-                best = alike.argmax(axis=1)
-                share = alike.max(axis=1) / np.maximum(alike.sum(axis=1), 1e-9)
-                part["lang_pred"] = np.where(has & bool(profiles), names[best], "und")
-                part["score"] = np.where(has, share, 0.0)
-                yield part
-
-    kept = docs.drop("lang_pred", "score")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(score, f"{schema}, lang_pred string, score double")
+    def score(texts: list) -> tuple[list, list]:
+        found, scores = [], []
+        for start in range(0, len(texts), CHUNK):
+            part = texts[start:start + CHUNK]
+            grams, text, which = _counted(part)
+            near = np.zeros((len(grams), len(unit)), np.float32)
+            for block in _blocks(len(grams)):
+                near[block] = bound_vectors(grams[block]) @ unit.T
+            alike = np.stack([np.bincount(text, near[which, i], len(part))
+                              for i in range(len(unit))], axis=1)
+            has = np.bincount(text, minlength=len(part)) > 0
+            alike = np.maximum(alike, 0)
+            share = alike.max(axis=1) / np.maximum(alike.sum(axis=1), 1e-9)
+            found += np.where(has & bool(profiles), names[alike.argmax(axis=1)], "und").tolist()
+            scores += np.where(has, share, 0.0).tolist()
+        return found, scores
+
+    return add_from_text(docs, score, lang_pred="string", score="double")
 
 
 def language_report(docs: DataFrame) -> DataFrame:
