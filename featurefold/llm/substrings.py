@@ -13,8 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurefold.llm.suffixes import common_prefixes, suffix_array
 from featurefold.llm.storage import stored
@@ -100,7 +102,7 @@ def repeated_starts(rows: pd.DataFrame) -> pd.DataFrame:
     """Which passages of a shard's distinct runs are repeated.
 
     Returns per run the ranges of passage starts, counted from the run's start.
-    A run that occurs twice is repeated as a whole.
+    A run whose bytes occur twice is repeated as a whole.
     """
     several = rows.groupby("key")["key"].transform("size").to_numpy() > 1
     flags = [np.full(len(b) - PASSAGE + 1, n > 1) for b, n in zip(rows["bytes"], rows["n"])]
@@ -135,7 +137,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     replace those of the same name.
     """
     bits = docs.sparkSession.sparkContext.broadcast(_repeated_filter(docs))
-    versioned = docs.drop("spans", "kept").withColumn("_version", F.xxhash64("text"))
+    # As text, ids of every type pass through pandas unchanged, NULL included.
+    name, version = F.col("doc_id").cast("string"), F.xxhash64("text")
 
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -158,25 +161,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=names)
 
     names = ["doc_id", "version", "key", "content", "starts", "bytes"]
-    found = stored(versioned.select("doc_id", "_version", "text").mapInPandas(
-        runs, "doc_id bigint, version bigint, key bigint, content bigint, starts array<int>, "
+    found = stored(docs.select(name, version, "text").mapInPandas(
+        runs, "doc_id string, version bigint, key bigint, content bigint, starts array<int>, "
         "bytes binary"))
     total = found.agg(F.sum(F.length("bytes"))).head()[0] or 0
     shards = int(total // SHARD_BYTES) + 1
-    edges = (found.groupBy("key", "content").agg(F.sum(F.size("starts")).alias("n"),
-                                                 F.first("bytes").alias("bytes"))
+    edges = (found.groupBy("key", "content", "bytes").agg(F.sum(F.size("starts")).alias("n"))
              .groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
              .applyInPandas(lambda rows: repeated_starts(rows),
                             "key bigint, content bigint, edges array<int>"))
     ranges = (found.drop("bytes").join(edges.where(F.size("edges") > 0), ["key", "content"])
               .groupBy("doc_id", "version")
               .agg(F.collect_set(F.struct("starts", "edges")).alias("ranges")))
-    fields = [f for f in versioned.schema if f.name != "_version"]
+    kept_columns = [c for c in docs.columns if c not in ("spans", "kept")]
+    text_at = kept_columns.index("text")
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, found = batch.columns
             spans, kept = [], []
-            for text, ranges in zip(frame["text"], frame["_ranges"]):
+            for text, ranges in zip(columns[text_at].to_pylist(), found.to_pandas()):
                 data = np.frombuffer(_encoded(text), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int32)
                 for part in ranges if ranges is not None else ():
@@ -186,14 +190,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 gone = np.cumsum(depth[:-1]) > 0
                 spans.append(np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]))))
                 kept.append(data[~gone].tobytes())
-            yield frame[[f.name for f in fields]].assign(spans=spans, kept=kept)
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    return (versioned.alias("d").join(
-        ranges.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
-        & (F.col("d._version") == F.col("r.version")), "left")
-        .select(*[f"d.{f.name}" for f in fields], F.col("r.ranges").alias("_ranges"))
-        .mapInPandas(cut, f"{schema}, spans array<int>, kept binary"))
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(spans, pa.list_(pa.int32())), pa.array(kept, pa.binary())],
+                [*kept_columns, "spans", "kept"])
+
+    schema = StructType([*docs.select(kept_columns).schema,
+                         *StructType.fromDDL("spans array<int>, kept binary")])
+    return (docs.alias("d").join(
+        ranges.alias("r"), F.col("d.doc_id").cast("string").eqNullSafe(F.col("r.doc_id"))
+        & (F.xxhash64("d.text") == F.col("r.version")), "left")
+        .select(*[f"d.{c}" for c in kept_columns], "r.ranges")
+        .mapInArrow(cut, schema))
 
 
 def repeated_passage_report(docs: DataFrame) -> DataFrame:
