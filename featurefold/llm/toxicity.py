@@ -103,20 +103,31 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
     """Learns from labelled rows that aren't held out; None without both classes.
 
-    Takes about SAMPLE_PER_CLASS texts of each class, chosen by a hash, among
-    those of at most SAMPLE_CHARS characters.
+    Takes about SAMPLE_PER_CLASS documents of each class, chosen by a hash of
+    their ids, so that only their texts leave the scan. Of a longer text,
+    SAMPLE_CHARS characters from a hashed place on count. Of several texts with
+    one id, the first in order counts.
     """
-    known = (docs.select("doc_id", "text").join(
-        labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")),
-        "doc_id").where(~held_out(F.col("doc_id")) & (F.length("text") <= SAMPLE_CHARS)))
+    known = (labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+             .where(~held_out(F.col("doc_id"))))
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
     share = F.create_map(*[F.lit(x) for toxic, n in sorted(counts.items())
                            for x in (toxic, min(1.0, SAMPLE_PER_CLASS / n))])
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-                         < share[F.col("toxic")]).orderBy("doc_id", "text").collect()
-    return train([r.text for r in chosen], [int(r.toxic) for r in chosen])
+    place = F.xxhash64("doc_id")
+    chosen = known.where(F.pmod(place, F.lit(1 << 20)) / float(1 << 20) < share[F.col("toxic")])
+    start = F.pmod(place, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    # The sample's size is fixed, so its ids can be broadcast.
+    sample = (docs.select("doc_id", "text").where("text is not null")
+              .join(F.broadcast(chosen), "doc_id")
+              .select("doc_id", "toxic", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS))
+                      .alias("text"))
+              .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+              .orderBy("doc_id").collect())
+    if len({r.toxic for r in sample}) < 2:
+        return None
+    return train([r.text for r in sample], [int(r.toxic) for r in sample])
 
 
 def score_texts(docs: DataFrame, model: np.ndarray | None) -> DataFrame:

@@ -190,6 +190,37 @@ def test_held_out_toxicity_and_language(spark, data_root):
     assert flagged.toxic.mean() > 0.6 and flagged.toxic.sum() > 0.5 * both.toxic.sum()
 
 
+@pytest.mark.parametrize("name", ["language", "passages"])
+def test_large_ids_beside_null_stay_exact(spark, name):
+    big = (1 << 60) + 1
+    docs = spark.createDataFrame([(big, LONG, "en", None), (None, LONG, "en", big), (big + 1, "x", "en", 3)],
+                                 "doc_id bigint, text string, lang string, n bigint").coalesce(1)
+    made = OPERATORS[name](docs).collect()
+    assert Counter((r.doc_id, r.n) for r in made) == Counter([(big, None), (None, big), (big + 1, 3)])
+    if name == "passages":
+        assert [len(r.kept) for r in made if r.text == LONG] == [0, 0]
+
+
+def test_long_texts_are_sampled_for_training(spark):
+    # Made-up texts over the length that training takes of one; every word of a class is alike.
+    words = {0: "calm ", 1: "vile "}
+    docs = spark.createDataFrame([(i, words[i % 2] * 6_000) for i in range(40)],
+                                 "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_report(docs, labels).collect()}
+    assert min(scores[i] for i in range(1, 40, 2)) > 0.5 > max(scores[i] for i in range(0, 40, 2))
+
+
+def test_languages_of_texts_with_many_letters(spark, monkeypatch):
+    # Made-up texts of random Chinese letters: more distinct trigrams than one block holds.
+    random = np.random.default_rng(4)
+    text = lambda low: "".join(map(chr, random.integers(low, low + 3_000, 2_000)))
+    docs = spark.createDataFrame([(i, text(0x4E00 + i % 2 * 4_000), "ab"[i % 2]) for i in range(24)],
+                                 "doc_id bigint, text string, lang string")
+    made = langid.identify(docs, langid.fit_profiles(docs)).where("lang = lang_pred").count()
+    assert made > 18
+
+
 def test_later_similar_lines_go(spark):
     random = np.random.default_rng(6)
     base = [[f"w{x}" for x in random.integers(0, 300, n)] for n in random.integers(1, 90, 25)]
