@@ -1,15 +1,13 @@
 """Hard negatives: rows of another label that score close to an anchor's positives.
 
-All anchors are compared with all rows, in blocks. Every vector is cut into
-segments, and each segment's mean and deviation are stored. The product of two
-means, plus or minus the product of the deviations, bounds what a segment adds to
-the score, so most rows are ruled out without their vectors: first with a few long
-segments, then, for those left, with more and shorter ones.
+All anchors are compared with all rows, in blocks. A block's scores come from
+matrix products, a few anchors and rows at a time, and only scores that can still
+be among an anchor's best are looked at one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +16,17 @@ from pyspark.sql import functions as F
 
 from featurefold.llm.storage import stored
 
-SEGMENTS = (4, 16)
 POSITIVES = 5
 NEGATIVES = 10
 #: Scores of a negative in percent of the positive's.
 LEAST, MOST = 30, 90
 BLOCK_ROWS = 1 << 16
-STEP_ANCHORS, STEP_ROWS = 1 << 8, 1 << 9
-NONE = np.iinfo(np.int64).min
+#: Anchors that are worth a block of their own, and the most such blocks.
+BLOCK_ANCHORS, ANCHOR_BLOCKS = 1 << 10, 8
+STEP_ANCHORS, FIRST_ROWS, STEP_ROWS = 1 << 8, 1 << 5, 1 << 11
+#: Whole numbers up to this size are exact in double precision.
+EXACT = 1 << 53
+NUMBERS = np.iinfo(np.int64)
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:
@@ -42,36 +43,6 @@ def usable_rows(rows: DataFrame) -> DataFrame:
             .select("vec_id", "row.label", "row.vector"))
 
 
-def _borders(size: int, segments: int) -> np.ndarray:
-    return np.unique(np.arange(segments) * size // segments)
-
-
-def with_summaries(rows: DataFrame) -> DataFrame:
-    """Adds ``summary``: for each number of SEGMENTS, all means and then all deviations.
-
-    Both are scaled so that their products bound scores. Deviations are rounded
-    up by a millionth of the vector's length, which covers rounding errors.
-    """
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            summaries = []
-            for vector in batch["vector"]:
-                x, parts = vector.values.to_numpy().astype(float), []
-                for segments in SEGMENTS:
-                    starts = _borders(len(x), segments)
-                    lengths = np.diff(starts, append=len(x))
-                    mean = np.add.reduceat(x, starts) / lengths
-                    rest = np.add.reduceat((x - np.repeat(mean, lengths)) ** 2, starts)
-                    parts += [mean * np.sqrt(lengths), np.sqrt(rest) + 1e-6 * np.sqrt(x @ x)]
-                summaries.append(np.concatenate(parts))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(summaries, pa.list_(pa.float64()))],
-                [*batch.schema.names, "summary"])
-
-    return rows.mapInArrow(add, f"vec_id bigint, label {rows.schema['label'].dataType.simpleString()}"
-                                ", vector array<bigint>, summary array<double>")
-
-
 def _matrix(table: pa.Table, name: str) -> np.ndarray:
     values = table[name].combine_chunks()
     return values.flatten().to_numpy().reshape(len(table), -1)
@@ -84,7 +55,7 @@ class Best:
         self.k = k
         self.group, self.score, self.id = (np.zeros(0, np.int64) for _ in range(3))
         #: What a group's next score must reach.
-        self.least = np.full(groups, np.iinfo(np.int64).min)
+        self.least = np.full(groups, NUMBERS.min)
 
     def add(self, group: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
         group, score, ids = (np.append(a, b) for a, b in (
@@ -97,85 +68,88 @@ class Best:
         self.least[group[last]] = score[last]
 
 
-def scored_pairs(anchors: pa.Table, rows: pa.Table, alike: bool,
-                 wanted: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-                 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(anchor, row, score) of the pairs whose score may be ``wanted``, some at a time.
+def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The exact inner products of the rows of ``a`` with those of ``b``, whole numbers.
 
-    ``wanted`` takes anchors and the least and highest possible score of each,
-    and tells which pairs to go on with. Labels are equal if ``alike``, else
-    they differ; no anchor meets itself.
+    Products of doubles are many times faster, and exact as long as no sum can
+    exceed EXACT; the vectors' lengths bound the sums.
     """
+    x, y = a.astype(float), b.astype(float)
+    longest = np.sqrt(np.einsum("ij,ij->i", x, x).max() * np.einsum("ij,ij->i", y, y).max())
+    return (x @ y.T).astype(np.int64) if longest < EXACT / 2 else a @ b.T
+
+
+def best_in_block(anchors: pa.Table, rows: pa.Table, alike: bool, least: np.ndarray,
+                  most: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(range, score, id) of the ``k`` best rows for each range of scores of each anchor.
+
+    ``least`` and ``most`` hold a row per anchor and a column per range; ranges
+    are numbered row by row. Labels are equal if ``alike``, else they differ; no
+    anchor meets itself.
+    """
+    found, many = [(np.zeros(0, np.int64),) * 3], least.shape[1]
     if not len(anchors) or not len(rows):
-        return
+        return found[0]
     ids, labels = ([t[c].to_numpy() for t in (anchors, rows)] for c in ("vec_id", "label"))
-    vectors, summaries = ([_matrix(t, c) for t in (anchors, rows)] for c in ("vector", "summary"))
-    widths = [len(_borders(vectors[0].shape[1], segments)) for segments in SEGMENTS]
-    levels = [[np.split(part, 2, axis=1) for part in np.split(s, [2 * widths[0]], axis=1)]
-              for s in summaries]
+    vectors = [_matrix(t, "vector") for t in (anchors, rows)]
     for first in range(0, len(anchors), STEP_ANCHORS):
-        for start in range(0, len(rows), STEP_ROWS):
-            some, others = slice(first, first + STEP_ANCHORS), slice(start, start + STEP_ROWS)
-            a, r = np.nonzero(((labels[0][some, None] == labels[1][others]) == alike)
+        some = slice(first, first + STEP_ANCHORS)
+        low, high = least[some], most[some]
+        best, top = Best(low.size, k), high.max(axis=1)
+        # Short steps come first, so that little is ranked before the best scores are known.
+        start, step = 0, FIRST_ROWS
+        while start < len(rows):
+            others = slice(start, start + step)
+            scores = inner_products(vectors[0][some], vectors[1][others])
+            needed = np.maximum(low, best.least.reshape(low.shape))
+            open_ranges = np.where(needed <= high, needed, NUMBERS.max)
+            a, r = np.nonzero((scores >= open_ranges.min(axis=1)[:, None])
+                              & (scores <= top[:, None])
+                              & ((labels[0][some, None] == labels[1][others]) == alike)
                               & (ids[0][some, None] != ids[1][others]))
-            # The first bounds come from two small matrix products, the next from single pairs.
-            mean, apart = (x[some] @ y[others].T for x, y in zip(levels[0][0], levels[1][0]))
-            low, high = (mean - apart)[a, r], (mean + apart)[a, r]
-            a, r = a + first, r + start
-            left = wanted(a, low, high)
-            a, r = a[left], r[left]
-            mean, apart = (np.einsum("ij,ij->i", x[a], y[r])
-                           for x, y in zip(levels[0][1], levels[1][1]))
-            left = wanted(a, mean - apart, mean + apart)
-            a, r = a[left], r[left]
-            yield a, r, np.einsum("ij,ij->i", vectors[0][a], vectors[1][r])
+            score = scores[a, r]
+            pair, of = np.nonzero((score[:, None] >= needed[a]) & (score[:, None] <= high[a]))
+            best.add(a[pair] * many + of, score[pair], ids[1][others][r[pair]])
+            start, step = start + step, min(2 * step, STEP_ROWS)
+        found.append((best.group + first * many, best.score, best.id))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def positives_in_block(anchors: pa.Table, rows: pa.Table) -> pa.Table:
     """The best rows of each anchor's own label."""
-    best, ids = Best(len(anchors), POSITIVES), rows["vec_id"].to_numpy()
-    for a, r, score in scored_pairs(anchors, rows, True, lambda a, _, high: high >= best.least[a]):
-        best.add(a, score, ids[r])
-    return pa.table({"anchor_id": anchors["vec_id"].take(pa.array(best.group)),
-                     "vec_id": best.id, "score": best.score})
+    every = np.full((len(anchors), 1), NUMBERS.min), np.full((len(anchors), 1), NUMBERS.max)
+    anchor, score, ids = best_in_block(anchors, rows, True, *every, POSITIVES)
+    return pa.table({"anchor_id": anchors["vec_id"].take(pa.array(anchor)),
+                     "vec_id": ids, "score": score})
 
 
 def negatives_in_block(anchors: pa.Table, rows: pa.Table) -> pa.Table:
     """The best rows of other labels for each positive of each anchor, within its limits."""
-    best, ids = Best(len(anchors) * POSITIVES, NEGATIVES), rows["vec_id"].to_numpy()
     positives = anchors["positives"].combine_chunks()
     positive = positives.flatten()
     owner = positives.value_parent_indices().to_numpy()
     group = owner * POSITIVES + np.arange(len(owner)) - np.searchsorted(owner, owner)
     score = positive.field("score").to_numpy()
-    least, most = np.ones(len(best.least), np.int64), np.zeros(len(best.least), np.int64)
+    least, most = np.ones((2, len(anchors) * POSITIVES), np.int64) * [[1], [0]]
     least[group], most[group] = -(-LEAST * score // 100), MOST * score // 100
-
-    def wanted(a: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return np.logical_or.reduce([
-            (high >= np.maximum(least, best.least)[a * POSITIVES + i])
-            & (low <= most[a * POSITIVES + i]) for i in range(POSITIVES)])
-
-    for a, r, scores in scored_pairs(anchors, rows, False, wanted):
-        for i in range(POSITIVES):
-            of = a * POSITIVES + i
-            fits = (scores >= least[of]) & (scores <= most[of])
-            best.add(of[fits], scores[fits], ids[r[fits]])
-    place = np.zeros(len(best.least), np.int64)
+    found, scores, ids = best_in_block(anchors, rows, False, least.reshape(-1, POSITIVES),
+                                       most.reshape(-1, POSITIVES), NEGATIVES)
+    place = np.zeros(len(least), np.int64)
     place[group] = np.arange(len(group))
-    place = pa.array(place[best.group])
+    place = pa.array(place[found])
     return pa.table({
-        "anchor_id": anchors["vec_id"].take(pa.array(best.group // POSITIVES)),
+        "anchor_id": anchors["vec_id"].take(pa.array(found // POSITIVES)),
         "positive_id": positive.field("vec_id").take(place),
         "positive_score": positive.field("score").take(place),
-        "vec_id": best.id, "score": best.score})
+        "vec_id": ids, "score": scores})
 
 
 def compare_all(anchors: DataFrame, rows: DataFrame, compare: Callable, schema: str) -> DataFrame:
     """``compare`` over every block of anchors and every block of rows of one vector length."""
     many = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = {"a": 1 + anchors.count() // BLOCK_ROWS,
-              "r": max(many, 1 + rows.count() // BLOCK_ROWS)}
+    asking = anchors.count()
+    blocks = {"a": max(1 + asking // BLOCK_ROWS, min(1 + asking // BLOCK_ANCHORS, ANCHOR_BLOCKS))}
+    blocks["r"] = max(-(-many // blocks["a"]), 1 + rows.count() // BLOCK_ROWS)
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         numbers = F.sequence(*[F.lit(n).cast("long") for n in (0, blocks[other] - 1)])
@@ -202,7 +176,7 @@ def hard_negatives(rows: DataFrame, is_anchor: Column) -> DataFrame:
     a label or a vector of finite numbers take no part, rows that repeat an id
     count as one, and vectors of different lengths are never compared.
     """
-    rows = stored(with_summaries(usable_rows(rows)))
+    rows = stored(usable_rows(rows))
     anchors = rows.where(is_anchor)
     positives = first_ranked(compare_all(
         anchors, rows, positives_in_block, "anchor_id bigint, vec_id bigint, score bigint"),

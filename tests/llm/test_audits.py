@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +146,26 @@ def test_hard_negatives_like_a_full_ranking(spark):
     made = negatives.hard_negatives(table, F.col("vec_id") % 10 == 0)
     assert {tuple(row) for row in made.collect()} == wanted
     assert negatives.hard_negatives(table.where("false"), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_scores_beyond_double_precision_are_exact():
+    random = np.random.default_rng(6)
+    for size in (1 << 8, 1 << 29):
+        a, b = random.integers(-size, size, (5, 8)), random.integers(-size, size, (7, 8))
+        wanted = [[sum(int(x) * int(y) for x, y in zip(v, w)) for w in b] for v in a]
+        assert negatives.inner_products(a, b).tolist() == wanted
+
+
+def test_only_scores_that_can_still_be_best_are_ranked(monkeypatch):
+    """However many rows a block has, few of an anchor's scores are handled one by one."""
+    random = np.random.default_rng(7)
+    vectors = random.integers(-256, 256, (20_100, 8))
+    table = pa.table({"vec_id": np.arange(20_100), "label": np.zeros(20_100, np.int64),
+                      "vector": pa.array(list(vectors))})
+    ranked, add = [], negatives.Best.add
+    monkeypatch.setattr(negatives.Best, "add", lambda best, group, score, ids: (
+        ranked.append(len(group)), add(best, group, score, ids)))
+    made = negatives.positives_in_block(table.slice(0, 100), table.slice(100)).to_pydict()
+    scores = vectors[:100] @ vectors[100:].T
+    assert sorted(made["score"]) == sorted(np.sort(scores, axis=1)[:, -5:].ravel().tolist())
+    assert sum(ranked[1:]) < 100 * 20 * len(ranked)
