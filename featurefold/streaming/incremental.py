@@ -1,17 +1,24 @@
 """Per-user purchase aggregates maintained incrementally from a stream of log files.
 
 The log is read with Structured Streaming in file order, so lines that arrive
-late simply land in a later micro-batch. Each micro-batch is reduced to one
-row per user and merged into the previous version of a per-user state table:
-counts and sums add, first and last dates take the minimum and maximum, and
-visit dates are kept as a set (bounded by the calendar) so distinct visit
-days stay exact. Version ``v`` of the state is written by batch ``v`` from
-version ``v - 1``; a batch replayed after a failure rewrites the same version
-from the same input, so nothing is lost or counted twice across restarts.
+late simply land in a later micro-batch. Each micro-batch is reduced to one row
+per user: counts and sums add, first and last dates take the minimum and maximum,
+and visit dates are kept as a set (bounded by the calendar) so distinct visit days
+stay exact.
+
+Batch ``v`` writes one table, ``v=<v>.<first>``, that holds the users of batches
+``first`` to ``v``. Most tables hold their own batch only. Every MERGED batches one
+merges those before it, every MERGED ** 2 batches one merges these again, and so
+on, so a user's row is rewritten a few times only, however many batches follow. The
+state is what the latest tables that cover all batches add up to. A batch replayed
+after a failure rewrites the same table from the same input, so nothing is lost or
+counted twice across restarts.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +29,15 @@ KEY = "user_id"
 STATE_SCHEMA = ("user_id string, purchase_count bigint, total_spent double, "
                 "refund_txn_count bigint, visit_dates array<date>, first_date date, "
                 "last_date date")
+MERGED = 16
+
+
+class StateTable(NamedTuple):
+    """A written table and the batches that it covers."""
+
+    last: int
+    first: int
+    path: str
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,8 +46,8 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Versions of the state table whose write finished (they hold a _SUCCESS marker)."""
+def committed_tables(spark: SparkSession, state_dir: str) -> list[StateTable]:
+    """The state tables whose write finished (they hold a _SUCCESS marker), oldest first."""
     fs, root = _fs(spark, state_dir)
     if not fs.exists(root):
         return []
@@ -40,16 +56,33 @@ def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(
                 spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+            # A name without a first batch stands for everything up to its own.
+            last, _, first = name[2:].partition(".")
+            out.append(StateTable(int(last), int(first or 0), f"{state_dir}/{name}"))
     return sorted(out)
 
 
+def covering_tables(tables: list[StateTable], before: int | None = None, start: int = 0
+                    ) -> list[StateTable]:
+    """The latest tables that together cover batches from ``start`` on (up to ``before``) once."""
+    out: list[StateTable] = []
+    for table in reversed(tables):
+        if (before is None or table.last < before) and table.first >= start:
+            out.append(table)
+            before = table.first
+    return out
+
+
+def read_tables(spark: SparkSession, tables: list[StateTable]) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(*[table.path for table in tables])
+
+
 def read_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
-    """The latest committed state version (below ``before`` when given), or an empty table."""
-    versions = [v for v in committed_versions(spark, state_dir) if before is None or v < before]
-    if not versions:
+    """The state after the latest committed batch (below ``before`` when given), or an empty table."""
+    tables = covering_tables(committed_tables(spark, state_dir), before)
+    if not tables:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/v={versions[-1]}")
+    return merge_states(read_tables(spark, tables))
 
 
 def batch_state(lines: DataFrame) -> DataFrame:
@@ -63,32 +96,38 @@ def batch_state(lines: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"))
 
 
-def merge_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two state tables user by user."""
-    o, n = old.alias("o"), new.alias("n")
+def merge_states(rows: DataFrame) -> DataFrame:
+    """One row per user from the rows of several state tables."""
+    return rows.groupBy(KEY).agg(
+        F.sum("purchase_count").alias("purchase_count"),
+        F.sum("total_spent").alias("total_spent"),
+        F.sum("refund_txn_count").alias("refund_txn_count"),
+        F.array_distinct(F.flatten(F.collect_list("visit_dates"))).alias("visit_dates"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"))
 
-    def both(c: str, fn) -> F.Column:
-        return F.when(F.col(f"o.{c}").isNull(), F.col(f"n.{c}")) \
-                .when(F.col(f"n.{c}").isNull(), F.col(f"o.{c}")) \
-                .otherwise(fn(F.col(f"o.{c}"), F.col(f"n.{c}")))
 
-    return o.join(n, F.col(f"o.{KEY}") == F.col(f"n.{KEY}"), "full_outer").select(
-        F.coalesce(F.col(f"o.{KEY}"), F.col(f"n.{KEY}")).alias(KEY),
-        both("purchase_count", lambda a, b: a + b).alias("purchase_count"),
-        both("total_spent", lambda a, b: a + b).alias("total_spent"),
-        both("refund_txn_count", lambda a, b: a + b).alias("refund_txn_count"),
-        both("visit_dates", F.array_union).alias("visit_dates"),
-        both("first_date", F.least).alias("first_date"),
-        both("last_date", F.greatest).alias("last_date"))
+def merged_batches(batch_id: int) -> int:
+    """How many batches the table of ``batch_id`` covers: the highest power of MERGED that fits."""
+    covered = 1
+    while (batch_id + 1) % (covered * MERGED) == 0:
+        covered *= MERGED
+    return covered
 
 
 def upsert_batch(state_dir: str):
-    """A foreachBatch function writing state version ``batch_id`` from the version before it."""
+    """A foreachBatch function that writes a batch's users, merged with earlier ones when due."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.where(F.col(KEY).isNotNull()).withColumn("date", parse_yyyymmdd("date"))
-        merged = merge_state(read_state(spark, state_dir, before=batch_id), batch_state(lines))
-        merged.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+        users, first = batch_state(lines), batch_id
+        if (covered := merged_batches(batch_id)) > 1:
+            earlier = covering_tables(committed_tables(spark, state_dir), batch_id,
+                                      batch_id + 1 - covered)
+            if earlier:
+                users = merge_states(users.unionByName(read_tables(spark, earlier)))
+                first = earlier[-1].first
+        users.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}.{first}")
     return run
 
 

@@ -14,6 +14,7 @@ from featurefold.plans import incremental_sql, passenger, passenger_sql, retenti
 from featurefold.plans import survival_sql
 from featurefold.plans.incremental import customer_features_incremental
 from featurefold.sources.tables import load
+from featurefold.streaming import incremental
 from featurefold.streaming.incremental import (batch_user_aggregates, read_state,
                                                start_user_stream, user_aggregates)
 
@@ -100,6 +101,23 @@ def test_incremental_state_survives_restarts(spark, sf_dir):
     assert_same_rows(got, want)
 
 
+def test_incremental_state_is_not_rewritten_by_every_batch(spark, monkeypatch):
+    """Users of a batch are written again only when tables are merged, and never lost."""
+    monkeypatch.setattr(incremental, "MERGED", 3)
+    state = tempfile.mkdtemp(prefix="/tmp/state-case-")
+    log = spark.createDataFrame(
+        [(20240101 + k, f"user{k}", 1.0 + k) for k in range(11)] + [(20240120, "user3", -2.0)],
+        "date bigint, user_id string, total_price double")
+    upsert = incremental.upsert_batch(state)
+    for k in [*range(10), 9, 10]:  # batch 9 is replayed
+        upsert(log.where(F.col("user_id") == f"user{k}"), k)
+    assert_same_rows(user_aggregates(read_state(spark, state)).toPandas(),
+                     batch_user_aggregates(log).toPandas())
+    assert read_state(spark, state, before=5).count() == 5
+    rows = [spark.read.parquet(t.path).count() for t in incremental.committed_tables(spark, state)]
+    assert rows == [1, 1, 3, 1, 1, 3, 1, 1, 9, 1, 1]
+
+
 def test_out_of_fold_scores_rank_users(spark, sf_dir):
     oof = retention.out_of_fold_scores(spark, sf_dir)
     scored = oof.where(F.col("oof_pred").isNotNull())
