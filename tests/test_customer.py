@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from featurefold.operators.joins import attach_labels
 from featurefold.plans import customer
 from featurefold.plans import customer_sql as ref
 
@@ -34,6 +35,17 @@ def test_matches_reference(compare, job, sql):
     compare(job, sql)
 
 
+def test_labels_join_features_that_are_computed_once(spark):
+    features = spark.range(7).groupBy(F.col("id").alias("user_id")).agg(F.count("*").alias("n"))
+    labels = spark.createDataFrame([(1, 0), (2, 1), (9, 1)], "user_id bigint, churn bigint")
+    scored = spark.createDataFrame([(2,), (3,), (3,), (None,)], "user_id bigint")
+    rows = attach_labels(features, labels, scored, "user_id", "churn")
+    assert rows.columns == ["user_id", "n", "target", "dataset"]
+    assert sorted(rows.collect(), key=str) == [
+        (1, 1, 0, "train"), (2, 1, 1, "train"), (2, 1, None, "test"), (3, 1, None, "test")]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 7") == 1
+
+
 def test_stratified_folds_keep_label_ratio(spark, sf_dir):
     folds = customer.customer_stratified_folds(spark, sf_dir)
     sizes = folds.groupBy("target", "fold").count().toPandas()
